@@ -156,3 +156,24 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str = "p
     head = df.orderBy(*order).limit(k)
     numbered = head.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select(position_col, *df.columns)
+
+
+def tagged_counts(parts: dict[str, DataFrame], measures: dict[str, tuple[str, object]]) -> DataFrame:
+    """One-row report from differently grained inputs without joining them.
+
+    ``parts`` maps a tag to a DataFrame of boolean columns ``a`` and ``b``;
+    their rows are stacked and counted in one global aggregate.
+    ``measures`` maps an output name to ``(tag, condition)`` where condition
+    is None (count every row of the tag) or a Column over ``a``/``b``.
+    """
+    stacked = None
+    for tag, df in parts.items():
+        piece = df.select(F.lit(tag).alias("tag"), F.col("a").cast("boolean"), F.col("b").cast("boolean"))
+        stacked = piece if stacked is None else stacked.unionByName(piece)
+    aggs = []
+    for name, (tag, cond) in measures.items():
+        hit = F.col("tag") == tag
+        if cond is not None:
+            hit = hit & cond
+        aggs.append(F.count(F.when(hit, F.lit(1))).alias(name))
+    return stacked.agg(*aggs)
