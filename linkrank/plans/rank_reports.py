@@ -287,11 +287,6 @@ e AS (SELECT CAST(regexp_extract(file, 'day=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS
     STEPS,
     keys=("day",),
 )
-RANK_REPORT_LINES_SQL = (
-    "SELECT id, rank, id || ' has rank: ' || CAST(rank AS VARCHAR) || '.' AS line FROM ("
-    + RANK_RETAIN_EDGES_SQL
-    + ")"
-)
 COMPARE_SEMANTICS_SQL = f"""
 SELECT a.id, a.rank AS retain_rank, b.rank AS prune_rank, a.rank - b.rank AS difference
 FROM ({RANK_RETAIN_EDGES_SQL}) a LEFT JOIN ({RANK_PRUNE_EDGES_SQL}) b ON a.id = b.id

@@ -2,8 +2,9 @@
 
 Iterative jobs cut their lineage by writing each step as a Parquet table into
 the shared folder the cluster names in ``spark.checkpoint.dir`` (the session's
-checkpoint directory). Nothing here falls back to a machine-local folder: a job
-that needs scratch space fails with a clear message when the session has none.
+checkpoint directory). Only a session with a local master, where every task
+runs on one machine, gets a temporary folder when none is set; on a cluster a
+job that needs scratch space fails with a clear message instead.
 
 Path checks go through Hadoop's ``FileSystem`` API on the JVM, so they work the
 same for local, HDFS and object-store paths.
@@ -11,16 +12,25 @@ same for local, HDFS and object-store paths.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    A session running with a ``local`` master and no folder set gets a fresh
+    temporary one (there every task shares the machine). On a cluster an unset
+    folder is an error: scratch tables must live where every executor can read
+    them.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
