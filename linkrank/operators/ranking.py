@@ -222,22 +222,18 @@ def step(
 ) -> DataFrame:
     """One step: ``keys..., id, rank`` (and ``previous_rank`` on request).
 
-    Under retain, the previous ranks join the sum with a zero contribution, so
-    sources nothing links to stay ranked and the previous rank comes along
-    without a join.
+    Under retain, every source joins the sum with a zero contribution (from
+    the cached degree table), so sources nothing links to stay ranked. The
+    previous ranks are read once, so a chain of lazy steps grows linearly.
     """
     keys = list(graph.keys)
-    c = contributions(graph, ranks, precision).withColumn("_prev", F.lit(None).cast("double"))
+    c = contributions(graph, ranks, precision)
     if graph.rule == RETAIN:
-        c = c.unionByName(
-            ranks.select(*keys, "id", F.lit(0.0).alias("contribution"), F.col("rank").cast("double").alias("_prev"))
-        )
-        totals = c.groupBy(*keys, "id").agg(F.sum("contribution").alias("total"), F.max("_prev").alias("previous_rank"))
-    else:
-        totals = c.groupBy(*keys, "id").agg(F.sum("contribution").alias("total"))
-        if with_previous:
-            prev = ranks.select(*keys, "id", F.col("rank").cast("double").alias("previous_rank"))
-            totals = totals.join(prev, [*keys, "id"], "left")
+        c = c.unionByName(graph.sources().withColumn("contribution", F.lit(0.0)))
+    totals = c.groupBy(*keys, "id").agg(F.sum("contribution").alias("total"))
+    if with_previous:
+        prev = ranks.select(*keys, "id", F.col("rank").cast("double").alias("previous_rank"))
+        totals = totals.join(prev, [*keys, "id"], "left")
     rank_col = apply_damping(totals, damping, precision).alias("rank")
     cols = [*keys, "id", rank_col]
     if with_previous:
@@ -254,6 +250,9 @@ class RankRun:
     store: StepStore
 
 
+DEFAULT_SAVE_EVERY = 5
+
+
 def run(
     graph: LinkGraph,
     iterations: int,
@@ -264,35 +263,45 @@ def run(
     keep_steps: bool = False,
     stop_when: Callable[[DataFrame, int], bool] | None = None,
     min_steps: int = 0,
+    save_every: int = DEFAULT_SAVE_EVERY,
 ) -> RankRun:
     """Run ``iterations`` steps from ``start`` (default: sources at 1.0).
 
-    Every step is saved under ``folder`` (default: a new folder in the
-    session's checkpoint folder). An existing complete step there is reused, so
-    calling again with the same folder resumes a stopped run. ``stop_when(df,
-    k)`` receives step ``k`` (with ``previous_rank``) and may end the run
-    early once ``k >= min_steps``.
+    With a ``folder``, every step is saved there and an existing complete step
+    is reused, so calling again with the same folder resumes a stopped run;
+    ``keep_steps`` also saves every step. Otherwise steps run in a new folder
+    of the session's checkpoint folder, saved every ``save_every`` steps (and
+    at the end) to cut the lineage; in between, steps stay lazy and run as one
+    job. A graph with hubs saves every step, since its steps read the ranks
+    twice. ``stop_when(df, k)`` receives step ``k`` (with ``previous_rank``)
+    and may end the run early once ``k >= min_steps``.
     """
     if iterations < 0:
         raise ValueError("the number of steps must not be negative")
     spark = graph.cold.sparkSession
     store = StepStore(spark, folder or new_run_folder(spark, "rank"))
-    own_scratch = folder is None and not keep_steps
-    first = store.last_complete_step(iterations)
+    every_step = folder is not None or keep_steps or stop_when is not None or graph.hot is not None
+    interval = 1 if every_step else max(1, save_every)
+    first = store.last_complete_step(iterations) if folder is not None else None
     if first is None:
         ranks0 = start if start is not None else initial_ranks(graph, precision)
         store.write(0, ranks0.select(*graph.keys, "id", "rank"))
         first = 0
     ranks = store.read(first).select(*graph.keys, "id", "rank")
+    saved = first
     done = first
     for k in range(first + 1, iterations + 1):
         nxt = step(graph, ranks, damping, precision, with_previous=stop_when is not None)
+        done = k
+        if k - saved < interval and k < iterations:
+            ranks = nxt
+            continue
         store.write(k, nxt)
         full = store.read(k)
-        if own_scratch:
-            store.drop_own(k - 1)
+        if folder is None and not keep_steps:
+            store.drop_own(saved)
+        saved = k
         ranks = full.select(*graph.keys, "id", "rank")
-        done = k
         if stop_when is not None and k >= min_steps and stop_when(full, k):
             break
     return RankRun(ranks, done, store)

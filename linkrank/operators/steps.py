@@ -25,6 +25,7 @@ class StepStore:
         self.folder = folder.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
         self._written: list[str] = []
+        self._schemas: dict[int, object] = {}
 
     def _step_folder(self, step: int) -> str:
         return f"{self.folder}/step={step}"
@@ -49,9 +50,14 @@ class StepStore:
         path = f"{self._step_folder(step)}/attempt={self.run_id}"
         df.write.mode("errorifexists").parquet(path)
         self._written.append(path)
+        self._schemas[step] = df.schema
         return path
 
     def read(self, step: int) -> DataFrame:
+        own = f"{self._step_folder(step)}/attempt={self.run_id}"
+        if own in self._written:
+            # Written by this run: the schema is known, so no footer is read.
+            return self.spark.read.schema(self._schemas[step]).parquet(own)
         path = self.complete_path(step)
         if path is None:
             raise FileNotFoundError(f"step {step} has no complete attempt under {self.folder}")
