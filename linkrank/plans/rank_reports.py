@@ -291,3 +291,11 @@ COMPARE_SEMANTICS_SQL = f"""
 SELECT a.id, a.rank AS retain_rank, b.rank AS prune_rank, a.rank - b.rank AS difference
 FROM ({RANK_RETAIN_EDGES_SQL}) a LEFT JOIN ({RANK_PRUNE_EDGES_SQL}) b ON a.id = b.id
 """
+
+
+def random_walk_rank(spark: SparkSession, tables_dir: str, steps: int = STEPS, surfers: int = 64) -> DataFrame:
+    """Retain ranks of the edge lines estimated by simulated random surfers
+    (``surfers`` per page) instead of exact iteration: ``id, rank``."""
+    from linkrank.operators import walks
+
+    return walks.estimate_ranks(colon_edges(spark, tables_dir), steps, surfers)
