@@ -1,7 +1,13 @@
 """Bounded-memory estimates over link data, all built on Spark's own sketches.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-  keeps a fixed-size register array and only those arrays are shuffled;
+* the distinct count of the whole graph uses HyperLogLog++
+  (``approx_count_distinct``): each task keeps one fixed-size register array
+  and only those arrays are shuffled;
+* per-source distinct counts use Theta sketches (``theta_sketch_agg``): a
+  sketch keeps exact hashes until it holds its nominal number of entries, so
+  the many small groups are counted exactly and stay small, while a hub's
+  sketch stops growing at the nominal size (relative error about
+  ``1 / sqrt(2 ** lg_entries)``);
 * heavy targets use the frequent-items summary of Karp et al.
   (``DataFrame.freqItems``): at most ``1 / support`` counters per task, and
   its candidate list is therefore bounded, so it can be broadcast to count the
@@ -26,11 +32,13 @@ def approx_distinct_pages(edges: DataFrame, rsd: float = DEFAULT_RSD) -> DataFra
     return ids.agg(F.approx_count_distinct("id", rsd).cast("double").alias("pages_estimate"))
 
 
-def approx_distinct_targets(edges: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Per source, ``distinct_targets_estimate`` with one sketch per source."""
-    return edges.groupBy(F.col("src").alias("id")).agg(
-        F.approx_count_distinct("dst", rsd).cast("double").alias("distinct_targets_estimate")
-    )
+DEFAULT_LG_ENTRIES = 14
+
+
+def approx_distinct_targets(edges: DataFrame, lg_entries: int = DEFAULT_LG_ENTRIES) -> DataFrame:
+    """Per source, ``distinct_targets_estimate`` from one Theta sketch per source."""
+    sketches = edges.groupBy(F.col("src").alias("id")).agg(F.theta_sketch_agg("dst", lg_entries).alias("sketch"))
+    return sketches.select("id", F.theta_sketch_estimate("sketch").cast("double").alias("distinct_targets_estimate"))
 
 
 def heavy_targets(edges: DataFrame, share: float = 0.001, slack: float = 0.9) -> DataFrame:
