@@ -2,7 +2,7 @@
 
 The source is the text before the first separator and the target everything
 after it, kept exactly as written (it may hold further colons, spaces or a
-trailing CR). Nothing is trimmed, case-folded or Unicode-normalised, so ``42``,
+trailing CR). A missing (null) line counts as one without a separator. Nothing is trimmed, case-folded or Unicode-normalised, so ``42``,
 ``0042`` and ``42 `` are three different pages. A line is malformed when it has
 no separator or either side is empty; the reason is kept for the quarantine.
 """
@@ -34,7 +34,7 @@ def classify_edge_lines(lines: DataFrame, sep: str = ":", line_col: str = "line"
     pos = F.locate(sep, line)
     after = pos + F.lit(len(sep))
     reason: Column = (
-        F.when(pos == 0, F.lit(NO_SEPARATOR))
+        F.when(line.isNull() | (pos == 0), F.lit(NO_SEPARATOR))
         .when(pos == 1, F.lit(EMPTY_SOURCE))
         .when(after > F.length(line), F.lit(EMPTY_TARGET))
     )

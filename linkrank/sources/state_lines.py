@@ -6,7 +6,8 @@ that TAB and the next ':', a finite decimal number ('1.0', '0.9150001',
 pieces dropped and order and repeats kept. A page without out-links is written
 ``id<TAB>rank:`` and reads back with an empty list. An id that appears on more
 than one otherwise valid line is a conflict: all of its lines are rejected, so
-a resumed run never has to guess which rank is right.
+a resumed run never has to guess which rank is right. A missing (null) line
+counts as one without a TAB.
 
 Writing: the text form has no escaping, so a row whose id or neighbours hold a
 TAB, ':', ',', CR or LF cannot be written; such rows are rejected (or sent to a
@@ -51,7 +52,7 @@ def classify_state_lines(lines: DataFrame, rank_type: str = "double") -> DataFra
     parsed_rank = F.expr(f"try_cast(_rank_text AS {rank_type})")
     finite = parsed_rank.isNotNull() & ~F.isnan(parsed_rank) & (F.abs(parsed_rank) != F.lit(float("inf")))
     base_reason: Column = (
-        F.when(tab == 0, F.lit(NO_TAB))
+        F.when(line.isNull() | (tab == 0), F.lit(NO_TAB))
         .when(tab == 1, F.lit(EMPTY_ID))
         .when(colon == 0, F.lit(NO_COLON))
         .when(~F.col("_rank_text").rlike(RANK_PATTERN), F.lit(BAD_RANK))

@@ -3,7 +3,8 @@
 Tokens are maximal runs of characters other than ASCII whitespace; the no-break
 space and other Unicode spaces are ordinary characters. The first token is the
 source and the second the target; further tokens are ignored. A line is
-malformed when it is empty, starts with whitespace, or has a single token.
+malformed when it is empty (or missing), starts with whitespace, or has a
+single token.
 URLs are kept exactly: case, a trailing '/' and percent-encoding all matter.
 """
 
@@ -29,7 +30,7 @@ def classify_url_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``src``, ``dst``, ``reason`` (null when valid) and ``extra_tokens``."""
     line = F.col(line_col)
     reason = (
-        F.when(F.length(line) == 0, F.lit(EMPTY))
+        F.when(line.isNull() | (F.length(line) == 0), F.lit(EMPTY))
         .when(line.rlike(f"^{_WS}"), F.lit(LEADING_WHITESPACE))
         .when(~line.rlike(_TWO_TOKENS), F.lit(ONE_TOKEN))
     )
