@@ -184,25 +184,44 @@ def warm_ranks(graph: LinkGraph, start: DataFrame, precision: str = DOUBLE) -> D
     )
 
 
+def attach_ranks(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
+    """``keys..., src, dst, copies, deg, rank``: every link of a ranked source
+    with that source's rank. Unranked sources drop out (inner join).
+
+    The cached link table is already hash-partitioned by source, so only the
+    ranks are shuffled; hub links get their few ranks by broadcast.
+    """
+    keys = list(graph.keys)
+    joined = [*keys, "src"]
+    r = ranks.select(*keys, F.col("id").alias("src"), "rank")
+    cols = [*keys, "src", "dst", "copies", "deg", "rank"]
+    out = graph.cold.join(r.hint("shuffle_hash"), joined).select(*cols)
+    if graph.hot is not None:
+        hub_ranks = r.join(F.broadcast(graph.hubs.select(*joined)), joined, "left_semi")
+        out = out.unionByName(graph.hot.join(F.broadcast(hub_ranks), joined).select(*cols))
+    return out
+
+
 def contributions(graph: LinkGraph, ranks: DataFrame, precision: str = DOUBLE) -> DataFrame:
     """``keys..., id, contribution``: rank sent along every link, one row per
     link, ``rank * copies / deg`` (in 32-bit each line's share is rounded to
     float before the copies are added up)."""
-    keys = list(graph.keys)
-    joined = [*keys, "src"]
-    r = ranks.select(*keys, F.col("id").alias("src"), "rank")
     if precision == FLOAT32:
         share = (F.col("rank") / F.col("deg")).cast("float").cast("double") * F.col("copies")
     else:
         share = F.col("rank") / F.col("deg") * F.col("copies")
-    out = graph.cold.join(r.hint("shuffle_hash"), joined).select(*keys, F.col("dst").alias("id"), share.alias("contribution"))
-    if graph.hot is not None:
-        hub_ranks = r.join(F.broadcast(graph.hubs.select(*joined)), joined, "left_semi")
-        hot = graph.hot.join(F.broadcast(hub_ranks), joined).select(
-            *keys, F.col("dst").alias("id"), share.alias("contribution")
-        )
-        out = out.unionByName(hot)
-    return out
+    return attach_ranks(graph, ranks).select(*graph.keys, F.col("dst").alias("id"), share.alias("contribution"))
+
+
+def keep_sources(graph: LinkGraph, contribs: DataFrame) -> DataFrame:
+    """Contributions plus a zero one for every source, so that under retain a
+    source nothing links to is still ranked (with ``1 - d``)."""
+    return contribs.unionByName(graph.sources().withColumn("contribution", F.lit(0.0)))
+
+
+def sum_contributions(contribs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys..., id, total`` per target; partial sums are taken map-side."""
+    return contribs.groupBy(*keys, "id").agg(F.sum("contribution").alias("total"))
 
 
 def apply_damping(totals: DataFrame, damping: float | str = DEFAULT_DAMPING, precision: str = DOUBLE) -> Column:
@@ -229,8 +248,8 @@ def step(
     keys = list(graph.keys)
     c = contributions(graph, ranks, precision)
     if graph.rule == RETAIN:
-        c = c.unionByName(graph.sources().withColumn("contribution", F.lit(0.0)))
-    totals = c.groupBy(*keys, "id").agg(F.sum("contribution").alias("total"))
+        c = keep_sources(graph, c)
+    totals = sum_contributions(c, keys)
     if with_previous:
         prev = ranks.select(*keys, "id", F.col("rank").cast("double").alias("previous_rank"))
         totals = totals.join(prev, [*keys, "id"], "left")
