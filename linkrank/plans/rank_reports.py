@@ -213,6 +213,26 @@ def rank_changes_between_days(spark: SparkSession, tables_dir: str, steps: int =
 
 
 
+def rank_top_movers(spark: SparkSession, tables_dir: str, steps: int = STEPS, k: int = 100) -> DataFrame:
+    """The ``k`` pages whose retain rank moved most between the last two crawl
+    days, among pages ranked on both: ``position, id, previous_rank, rank,
+    change``, largest ``|change|`` first, ties by id.
+
+    Sudden jumps flag link spam or a broken crawl. Only the two days compared
+    are ranked; the days are found with scalar subqueries, and the top ``k``
+    is taken per partition before merging.
+    """
+    edges = day_edges(spark, tables_dir)
+    last = edges.select(F.max("day")).scalar()
+    before = edges.where(F.col("day") < last).select(F.max("day")).scalar()
+    two_days = edges.where((F.col("day") == last) | (F.col("day") == before))
+    ranks = ranking.rank(two_days, steps, rule=ranking.RETAIN, keys=("day",))
+    now = ranks.where(F.col("day") == last).select("id", "rank")
+    then = ranks.where(F.col("day") == before).select("id", F.col("rank").alias("previous_rank"))
+    moved = now.join(then, "id").select("id", "previous_rank", "rank", (F.col("rank") - F.col("previous_rank")).alias("change"))
+    return graph.top_k(moved, [F.abs(F.col("change")).desc(), F.col("id").asc()], k)
+
+
 # --- reference SQL -------------------------------------------------------------
 
 

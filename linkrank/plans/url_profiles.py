@@ -190,6 +190,37 @@ def rank_by_host(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataF
     )
 
 
+def host_rank_share(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
+    """Per host: its share of all URL rank (prune rule) beside its share of
+    all valid URL lines (counted by source host), and the ratio of the two.
+
+    A host whose rank share is many times its line share draws rank out of
+    proportion to what it publishes, which is how link farms show up. The two
+    totals are scalar subqueries, so no row reaches the driver.
+    """
+    ranks = url_ranks(spark, tables_dir, steps).select(url_host("id").alias("host"), "rank")
+    rank_per_host = ranks.where(F.col("host").isNotNull()).groupBy("host").agg(F.sum("rank").alias("rank_sum"))
+    sources = url_edges(spark, tables_dir).select(url_host("src").alias("host"))
+    lines_per_host = sources.where(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("lines"))
+    total_rank = rank_per_host.select(F.sum("rank_sum")).scalar()
+    total_lines = lines_per_host.select(F.sum("lines")).scalar()
+    both = rank_per_host.join(lines_per_host, "host", "full").select(
+        "host",
+        F.coalesce("rank_sum", F.lit(0.0)).alias("rank_sum"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+    )
+    rank_share = F.col("rank_sum") / total_rank
+    line_share = F.col("lines") / total_lines
+    return both.select(
+        "host",
+        "rank_sum",
+        "lines",
+        rank_share.alias("rank_share"),
+        line_share.alias("line_share"),
+        F.when(F.col("lines") > 0, rank_share / line_share).alias("share_ratio"),
+    )
+
+
 def top_ranked_urls(spark: SparkSession, tables_dir: str, steps: int = 10, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked URLs (prune rule), ties by URL."""
     from linkrank.plans.rank_reports import rank_order

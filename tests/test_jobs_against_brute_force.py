@@ -118,6 +118,15 @@ def test_daily_snapshots_and_changes(spark, folder):
             else:
                 assert row.change is None
     assert len(changes) == expected
+    prev, cur = days[-2], days[-1]
+    both = snaps[cur].keys() & snaps[prev].keys()
+    moves = sorted(((-abs(snaps[cur][i] - snaps[prev][i]), i) for i in both))[:100]
+    movers = rank_reports.rank_top_movers(spark, folder).collect()
+    assert [r.position for r in movers] == list(range(1, len(moves) + 1))
+    # Ties in |change| may order differently by rounding; compare the sizes.
+    assert [abs(r.change) for r in movers] == pytest.approx([-m for m, _ in moves], rel=1e-9)
+    for r in movers:
+        assert close(r.rank, snaps[cur][r.id]) and close(r.previous_rank, snaps[prev][r.id])
 
 
 def state_edges(accepted):
@@ -209,6 +218,22 @@ def test_url_rankings(spark, folder):
     got_hosts = {r.host: r.rank for r in url_profiles.rank_host_graph(spark, folder).collect()}
     assert got_hosts.keys() == exp_hosts.keys()
     assert all(close(got_hosts[h], exp_hosts[h]) for h in exp_hosts)
+    lines_by_host = defaultdict(int)
+    for s, _ in edges:
+        if host(s):
+            lines_by_host[host(s)] += 1
+    rank_sums = {h: sum(v) for h, v in by_host.items()}
+    total_rank, total_lines = sum(rank_sums.values()), sum(lines_by_host.values())
+    shares = {r.host: r for r in url_profiles.host_rank_share(spark, folder).collect()}
+    assert shares.keys() == rank_sums.keys() | lines_by_host.keys()
+    for h, r in shares.items():
+        assert close(r.rank_sum, rank_sums.get(h, 0.0), 1e-9) and r.lines == lines_by_host.get(h, 0)
+        assert close(r.rank_share, rank_sums.get(h, 0.0) / total_rank, 1e-9)
+        assert close(r.line_share, lines_by_host.get(h, 0) / total_lines, 1e-9)
+        if r.lines:
+            assert close(r.share_ratio, r.rank_share / r.line_share, 1e-9)
+        else:
+            assert r.share_ratio is None
     top = url_profiles.top_ranked_urls(spark, folder).collect()
     ranked = sorted(exp.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     assert [r.position for r in top] == list(range(1, len(ranked) + 1))
