@@ -130,3 +130,38 @@ SELECT day, count(*) AS lines, count(*) FILTER (WHERE fetch_day < day) AS late_l
        CAST(max(day - fetch_day) FILTER (WHERE fetch_day < day) AS INTEGER) AS max_lateness_days
 FROM d GROUP BY day
 """
+
+
+def edge_lines_by_fetch_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: lines delivered in that crawl day's files beside lines whose
+    page was fetched on that UTC date, to size how far the crawler lags."""
+    return lines_by_day(read_table(spark, tables_dir, EDGE_LINES).select("file", "fetched_at"))
+
+
+def lines_by_day(lines: DataFrame) -> DataFrame:
+    """``day, delivered_lines, fetched_lines`` over ``file, fetched_at`` rows.
+
+    Each line is tagged once with its crawl day and once with its fetch date,
+    and both counts come out of one grouping, so there is no join and only
+    partial counts per date are shuffled.
+    """
+    tags = F.array(
+        F.struct(crawl_day("file").alias("day"), F.lit(True).alias("delivered")),
+        F.struct(utc_date("fetched_at").alias("day"), F.lit(False).alias("delivered")),
+    )
+    tagged = lines.select(F.explode(tags).alias("t")).select("t.day", "t.delivered").where(F.col("day").isNotNull())
+    return tagged.groupBy("day").agg(
+        F.count(F.when(F.col("delivered"), F.lit(1))).alias("delivered_lines"),
+        F.count(F.when(~F.col("delivered"), F.lit(1))).alias("fetched_lines"),
+    )
+
+
+EDGE_LINES_BY_FETCH_DAY_SQL = """
+WITH d AS (
+  SELECT CAST(regexp_extract(file, 'day=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS day, TRUE AS delivered
+  FROM edge_lines
+  UNION ALL
+  SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, FALSE AS delivered FROM edge_lines)
+SELECT day, count(*) FILTER (WHERE delivered) AS delivered_lines, count(*) FILTER (WHERE NOT delivered) AS fetched_lines
+FROM d WHERE day IS NOT NULL GROUP BY day
+"""

@@ -29,6 +29,7 @@ CASES = {
     "quarantine_edge_lines": (edge_ingest.quarantine_edge_lines, edge_ingest.QUARANTINE_EDGE_LINES_SQL),
     "file_ingest_stats": (edge_ingest.file_ingest_stats, edge_ingest.FILE_INGEST_STATS_SQL),
     "late_edge_lines": (edge_ingest.late_edge_lines, edge_ingest.LATE_EDGE_LINES_SQL),
+    "edge_lines_by_fetch_day": (edge_ingest.edge_lines_by_fetch_day, edge_ingest.EDGE_LINES_BY_FETCH_DAY_SQL),
     "url_graph_summary": (url_profiles.url_graph_summary, url_profiles.URL_GRAPH_SUMMARY_SQL),
     "parse_url_lines": (url_profiles.parse_url_lines, url_profiles.PARSE_URL_LINES_SQL),
     "quarantine_url_lines": (url_profiles.quarantine_url_lines, url_profiles.QUARANTINE_URL_LINES_SQL),
