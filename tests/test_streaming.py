@@ -6,6 +6,7 @@ change nothing. Results are compared with plain Python over all lines.
 """
 
 import datetime as dt
+import functools
 from collections import defaultdict
 
 import pytest
@@ -151,8 +152,9 @@ def test_hourly_counts_take_late_lines(spark, scratch):
     assert got[ts(1, 10)] == (3, 1)
 
 
-def test_adjacency_upsert(spark, scratch):
-    out = run_waves(spark, scratch, ingest.adjacency_upsert_stream)
+@pytest.mark.parametrize("compact_every", [1, 3, 10])
+def test_adjacency_upsert(spark, scratch, compact_every):
+    out = run_waves(spark, scratch, functools.partial(ingest.adjacency_upsert_stream, compact_every=compact_every))
     lists = defaultdict(list)
     for _, s, d, _ in valid_rows():
         lists[s].append(d)
