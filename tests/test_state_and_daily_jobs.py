@@ -167,3 +167,18 @@ def test_walk_rejects_bad_arguments(spark):
         walks.estimate_ranks(edges, surfers=0)
     with pytest.raises(ValueError):
         ranking.rank(edges, -2)
+
+
+def test_round_trip_report(spark, data_dir):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_dir, name)
+        pairs = [e for e in (parse_colon(r.line) for r in spark.read.parquet(f"{folder}/edge_lines.parquet").collect()) if e]
+        lists = {}
+        for s, d in pairs:
+            lists.setdefault(s, []).append(d)
+        rows = {r.id: r for r in state_jobs.state_text_round_trip(spark, folder).collect()}
+        assert rows.keys() == lists.keys()
+        for i, r in rows.items():
+            assert r.rank == 1.0 and list(r.neighbors) == sorted(lists[i])
+            carried = not any(c in x for x in [i, *lists[i]] for c in "\t:,\r\n")
+            assert r.outcome == ("written" if carried else "unwritable_text")
