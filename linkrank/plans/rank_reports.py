@@ -233,7 +233,7 @@ def rank_top_movers(spark: SparkSession, tables_dir: str, steps: int = STEPS, k:
     return graph.top_k(moved, [F.abs(F.col("change")).desc(), F.col("id").asc()], k)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in plain SQL ----------------------------------------------
 
 
 def unrolled_rank_sql(
