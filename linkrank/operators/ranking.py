@@ -303,10 +303,16 @@ def run(
     interval = 1 if every_step else max(1, save_every)
     first = store.last_complete_step(iterations) if folder is not None else None
     if first is None:
-        ranks0 = start if start is not None else initial_ranks(graph, precision)
-        store.write(0, ranks0.select(*graph.keys, "id", "rank"))
+        ranks0 = (start if start is not None else initial_ranks(graph, precision)).select(*graph.keys, "id", "rank")
         first = 0
-    ranks = store.read(first).select(*graph.keys, "id", "rank")
+        if every_step or start is not None or iterations == 0:
+            store.write(0, ranks0)
+            ranks = store.read(0).select(*graph.keys, "id", "rank")
+        else:
+            # A scratch run starts from the cached degree table; step 0 is not saved.
+            ranks = ranks0
+    else:
+        ranks = store.read(first).select(*graph.keys, "id", "rank")
     saved = first
     done = first
     for k in range(first + 1, iterations + 1):
