@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, saved
+from linkrank.llm.tables import connected_components, join_spread, saved
 
 #: Shortest line with one allowed edit, with two, and so on.
 STEPS = (24, 64)
@@ -195,7 +195,7 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     placed = saved(places.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")), "clustered-lines")
     groups = placed.groupBy("cluster").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "line_no")).alias("first")).where("copies > 1")
-    return placed.join(groups, "cluster").select(
+    return join_spread(placed, groups, "cluster").select(
         "id", "line_no", "cluster", "copies", F.col("first.id").alias("first_id"),
         (F.struct("id", "line_no") == F.col("first")).alias("kept"))
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, saved
+from linkrank.llm.tables import connected_components, join_spread, saved
 from linkrank.llm.words import shingle_set
 
 #: Standard deviations by which a sketch may miss its expected overlap.
@@ -165,10 +165,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     table = saved(sketches(docs, words, sketch_size), "sketches")
     filled = table.where("n_shingles > 0")
-    reps = filled.groupBy("digest").agg(F.min("id").alias("id"))
-    copies = filled.select("digest", F.col("id").alias("a")).join(
-        reps.withColumnRenamed("id", "b"), "digest").where("a <> b").select("a", "b")
-    reps = saved(filled.join(reps, ["digest", "id"]).select("id", "n_shingles", "sketch"), "distinct-sketches")
+    reps = filled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    repeated = reps.where("copies > 1").select("digest", F.col("id").alias("b"))
+    copies = join_spread(filled.select("digest", F.col("id").alias("a")), repeated, "digest").where("a <> b").select("a", "b")
+    reps = saved(filled.join(reps.select("id"), "id", "left_semi").select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "distinct-sketches")
 
     lists = saved(_prefixes(reps, similarity, sketch_size), "sketch-lists")
     long = lists.where(F.col("holders") > short_list)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, saved
+from linkrank.llm.tables import connected_components, join_spread, saved
 from linkrank.llm.words import hash_words, mixed, run_hashes, words_of
 
 
@@ -140,5 +140,5 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     placed = saved(placed, "clustered-paragraphs")
     groups = placed.groupBy("cluster").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first")).where("copies > 1")
-    return placed.join(groups, "cluster").select(
+    return join_spread(placed, groups, "cluster").select(
         "id", "start", "end", "n_words", "cluster", "copies", (F.struct("id", "start") == F.col("first")).alias("kept"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import (
     decontamination,
+    katz_model,
     licenses,
     line_dedup,
     mixing,
@@ -34,6 +35,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("id") == F.col("component_id")).alias("kept"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's log10 probability under a Katz model learnt from nine tenths of the documents."""
+    docs = read_documents(spark, tables_dir)
+    learn = quality.fold_of(F.col("doc_id"), 10) != 0
+    found = katz_model.score_documents(docs.select("doc_id", "text", learn.alias("learn")))
+    return found.select(F.col("id").alias("doc_id"), (quality.fold_of(F.col("id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per paragraph that occurs more than once, with its place and whether this copy stays."""
     found = paragraph_dedup.repeated_paragraphs(read_documents(spark, tables_dir))

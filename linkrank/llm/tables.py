@@ -24,6 +24,18 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, groups: DataFrame, key: str, ways: int = 16) -> DataFrame:
+    """Inner join of many ``rows`` per key with one row of ``groups`` per key.
+
+    Every key is dealt to ``ways`` tasks, so one that holds a large part of the
+    rows does not end up in a single task. ``groups`` is repeated for it, so keep
+    it to the keys that matter.
+    """
+    way = F.pmod(F.xxhash64(*rows.columns), F.lit(ways))
+    copies = groups.withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
+    return rows.withColumn("way", way).join(copies, [key, "way"]).drop("way")
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """``id, component_id`` for every end of ``edges (a, b)``; the component is its smallest id.
 
