@@ -37,9 +37,10 @@ def url_host(url: Column | str) -> Column:
 
 
 def crawl_day(file: Column | str) -> Column:
-    """The crawl day written as 'day=YYYY-MM-DD' in a file name, as a DATE."""
+    """The crawl day written as 'day=YYYY-MM-DD' in a file name, as a DATE;
+    null if there is none or it is no date of the calendar."""
     text = F.regexp_extract(_col(file), "day=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(text != "", F.to_date(text, "yyyy-MM-dd"))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -51,8 +52,27 @@ def utc_date(ts: Column | str) -> Column:
 def java_number_text(x: Column | str) -> Column:
     """A rank as the JVM prints it: the shortest digits that read back to the same
     value, '.0' on whole numbers and E notation at 1e7 and above or below 1e-3
-    ('0.9149999999999999', '1.255', '1.0E7'). FLOAT columns print as 32-bit."""
-    return _col(x).cast("string")
+    ('0.9149999999999999', '1.255', '1.0E7'). FLOAT columns print as 32-bit.
+
+    From 1e7 on, some JVMs print more digits of a 32-bit number than it takes, so
+    there rising digit counts are tried until one reads back to the same number.
+    """
+    value = _col(x)
+    wide = value.cast("double")
+    exponent = F.floor(F.log10(F.abs(wide))).cast("int")
+    text = value.cast("string")
+    for digits in range(9, 0, -1):
+        unit = F.pow(F.lit(10.0), exponent - digits + 1)
+        whole = F.rint(F.abs(wide) / unit)
+        places = whole.cast("bigint").cast("string")
+        rest = F.regexp_replace(F.substring(places, 2, 9), "0+$", "")
+        shortest = F.concat(
+            F.when(wide < 0, "-").otherwise(""), F.substring(places, 1, 1), F.lit("."),
+            F.when(rest == "", "0").otherwise(rest), F.lit("E"), (exponent + F.length(places) - digits).cast("string"),
+        )
+        text = F.when((whole * unit).cast("float") == F.abs(value), shortest).otherwise(text)
+    large = (F.typeof(value) == "float") & (F.abs(wide) >= 1e7) & (F.abs(wide) < float("inf"))
+    return F.when(large, text).otherwise(value.cast("string"))
 
 
 def report_line(id_col: Column | str, rank_col: Column | str) -> Column:

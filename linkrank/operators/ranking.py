@@ -272,6 +272,19 @@ class RankRun:
 DEFAULT_SAVE_EVERY = 5
 
 
+def _settings(graph: LinkGraph, damping: float | str, precision: str, start: DataFrame | None) -> str:
+    """What the steps of a run depend on, with checksums of its links and starting ranks."""
+
+    def checksum(df: DataFrame | None, *cols: str) -> int:
+        if df is None:
+            return 0
+        return int(df.agg(F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()[0] or 0)
+
+    links = sum(checksum(part, *graph.keys, "src", "dst", "copies") for part in (graph.cold, graph.hot))
+    first = checksum(start, *graph.keys, "id", "rank")
+    return f"rule={graph.rule} damping={damping} precision={precision} links={links} start={first}"
+
+
 def run(
     graph: LinkGraph,
     iterations: int,
@@ -300,6 +313,8 @@ def run(
     spark = graph.cold.sparkSession
     store = StepStore(spark, folder or new_run_folder(spark, "rank"))
     every_step = folder is not None or keep_steps or stop_when is not None or graph.hot is not None
+    if folder is not None:
+        store.claim(_settings(graph, damping, precision, start))
     interval = 1 if every_step else max(1, save_every)
     first = store.last_complete_step(iterations) if folder is not None else None
     if first is None:

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RSD = 0.01
+#: Smallest support that the frequent-items summary takes.
+MIN_SUPPORT = 1e-4
 
 
 def approx_distinct_pages(edges: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -51,10 +53,12 @@ def heavy_targets(edges: DataFrame, share: float = 0.001, slack: float = 0.9) ->
     distinct targets is ever shuffled.
     """
     targets = edges.select(F.col("dst").alias("id"))
+    support = share * slack
+    if support < MIN_SUPPORT:
+        raise ValueError(f"share * slack is {support:g}, below {MIN_SUPPORT:g}: the summary can't tell such targets apart")
     total = targets.count()
     if total == 0:
         return targets.select("id", F.lit(0).cast("bigint").alias("in_degree_estimate")).limit(0)
-    support = max(share * slack, 1e-4)
     candidates = targets.freqItems(["id"], support).select(F.explode("id_freqItems").alias("id"))
     # At most about 1 / support candidates: a bounded broadcast.
     counted = targets.join(F.broadcast(candidates), "id", "left_semi").groupBy("id").count()

@@ -30,6 +30,16 @@ class StepStore:
     def _step_folder(self, step: int) -> str:
         return f"{self.folder}/step={step}"
 
+    def claim(self, settings: str) -> None:
+        """Keep what a run's steps depend on beside them; raise if the folder belongs to another run."""
+        path = f"{self.folder}/settings"
+        if is_complete_table(self.spark, path):
+            before = self.spark.read.text(path, wholetext=True).first()[0].strip()
+            if before != settings:
+                raise ValueError(f"{self.folder} holds the steps of another run ({before}), not of this one ({settings})")
+        else:
+            self.spark.createDataFrame([(settings,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
     def complete_path(self, step: int) -> str | None:
         """Path of a complete attempt of ``step``, or None."""
         base = self._step_folder(step)

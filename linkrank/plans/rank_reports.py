@@ -27,17 +27,26 @@ STEPS = 10
 DAMPING_SWEEP = (0.80, 0.85, 0.90)
 
 
-def rank_order(rank_col: str = "rank", id_col: str = "id") -> list[Column]:
-    """Highest rank first, ids ascending among ties.
+#: Ranks this close, relative to the larger, are tied: they may differ by the order of additions only.
+TIE = 1e-9
 
-    Ranks are compared at about nine significant digits, so two ranks that
-    differ only by floating-point summation order count as equal and the id
-    decides between them.
+
+def top_ranked(ranks: DataFrame, k: int) -> DataFrame:
+    """``position, id, rank`` of the ``k`` highest ranks, ties by id.
+
+    The k-th rank splits the table: everything clearly above it is in, and of the
+    pages tied with it the smallest ids follow. Only those rows, ``2 k`` at most,
+    are then numbered together.
     """
-    r = F.col(rank_col).cast("double")
-    exponent = F.floor(F.log10(F.abs(r)))
-    mantissa = F.rint(r * F.pow(F.lit(10.0), F.lit(8) - exponent))
-    return [exponent.desc_nulls_last(), mantissa.desc_nulls_last(), F.col(id_col).asc()]
+    last = ranks.select("rank").orderBy(F.desc("rank")).limit(k).agg(F.min("rank")).first()[0]
+    rank = F.col("rank")
+    low, high = (last or 0.0) * (1 - TIE), (last or 0.0) / (1 - TIE)
+    tied = ranks.where((rank >= low) & (rank <= high)).orderBy("id").limit(k)
+    few = ranks.where(rank > high).select("id", "rank").unionByName(tied.select("id", "rank"))
+    order = Window.orderBy(F.desc("rank"), "id")
+    apart = F.coalesce(rank < F.lag("rank").over(order) * (1 - TIE), F.lit(False))
+    few = few.withColumn("apart", apart.cast("int")).withColumn("tie", F.sum("apart").over(order))
+    return graph.top_k(few, [F.col("tie"), F.col("id")], k).drop("apart", "tie")
 
 
 def rank_retain_edges(spark: SparkSession, tables_dir: str, steps: int = STEPS) -> DataFrame:
@@ -113,7 +122,7 @@ def compare_semantics(spark: SparkSession, tables_dir: str, steps: int = STEPS)
 
 def top_ranked_nodes(spark: SparkSession, tables_dir: str, steps: int = STEPS, k: int = 100) -> DataFrame:
     """The ``k`` highest retain ranks, ties by id: ``position, id, rank``."""
-    return graph.top_k(rank_retain_edges(spark, tables_dir, steps), rank_order(), k)
+    return top_ranked(rank_retain_edges(spark, tables_dir, steps), k)
 
 
 def rank_until_stable(

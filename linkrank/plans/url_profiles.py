@@ -17,6 +17,7 @@ from linkrank.functions.text import report_line, url_host
 from linkrank.operators import graph, ranking
 from linkrank.session import new_run_folder, require_absent
 from linkrank.sources import url_lines as url_src
+from linkrank.sources.edge_lines import read_text_lines
 from linkrank.sources.tables import URL_LINES, read_table, url_edges
 
 # ASCII whitespace and token characters as regular-expression classes (SQL side).
@@ -223,9 +224,9 @@ def host_rank_share(spark: SparkSession, tables_dir: str, steps: int = 10) -> Da
 
 def top_ranked_urls(spark: SparkSession, tables_dir: str, steps: int = 10, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked URLs (prune rule), ties by URL."""
-    from linkrank.plans.rank_reports import rank_order
+    from linkrank.plans.rank_reports import top_ranked
 
-    return graph.top_k(url_ranks(spark, tables_dir, steps), rank_order(), k)
+    return top_ranked(url_ranks(spark, tables_dir, steps), k)
 
 
 @dataclass
@@ -259,6 +260,13 @@ def url_rank_report_job(
     return UrlReport(report, malformed)
 
 
+def url_rank_report_files(
+    spark: SparkSession, input_path: str, report_path: str, quarantine_path: str, steps: int = 10
+) -> UrlReport:
+    """:func:`url_rank_report_job` over the text files at ``input_path``."""
+    return url_rank_report_job(read_text_lines(spark, input_path), report_path, quarantine_path, steps)
+
+
 def rank_url_lines_report(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
     """The URL rank report over the URL-line table, written as text."""
     folder = new_run_folder(spark, "url-report")

@@ -16,7 +16,7 @@ quarantine). Parquet carries any id and is the form jobs save by default.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import java_number_text
@@ -30,7 +30,7 @@ REPEATED_ID = "repeated_id"
 UNWRITABLE = "unwritable_text"
 
 # Optional sign, digits with an optional fraction, optional exponent; no blanks.
-RANK_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+RANK_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Characters the state text form cannot carry inside an id or a neighbour.
 UNWRITABLE_PATTERN = "[\t:,\r\n]"
@@ -72,15 +72,15 @@ def classify_state_lines(lines: DataFrame, rank_type: str = "double") -> DataFra
         )
         .drop("_rank_text")
     )
-    # Count valid lines per id. Invalid lines are keyed by their own text under
-    # a separate flag, so they never join an id's group and do not pile up in
-    # one window partition.
+    # Only ids are grouped; the lines, which may hold long lists, are matched with
+    # the few repeated ones. Invalid lines have no id to match and stay where they are.
     valid = F.col("reason").isNull()
-    per_id = Window.partitionBy(valid, F.when(valid, F.col("id")).otherwise(F.col("line")))
-    copies = F.when(F.col("reason").isNull(), F.count(F.lit(1)).over(per_id))
-    return split.withColumn(
-        "reason", F.when(F.col("reason").isNull() & (copies > 1), F.lit(REPEATED_ID)).otherwise(F.col("reason"))
+    repeated = (
+        split.where(valid).groupBy("id").count().where("count > 1").select(F.col("id").alias("_repeated"))
     )
+    good = split.where(valid).join(repeated, F.col("id") == F.col("_repeated"), "left")
+    good = good.withColumn("reason", F.when(F.col("_repeated").isNotNull(), F.lit(REPEATED_ID))).select(split.columns)
+    return good.unionByName(split.where(~valid))
 
 
 def parse_state_lines(lines: DataFrame, rank_type: str = "double") -> Parsed:
@@ -172,8 +172,3 @@ def write_state(
         text.quarantine.write.mode("errorifexists").parquet(quarantine_path)
         lines = text.rows
     order_state(lines, num_files).select("line").write.mode("errorifexists").text(path)
-
-
-def read_state_lines_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw state text as ``file, line``, for :func:`parse_state_lines`."""
-    return read_text_lines(spark, path)

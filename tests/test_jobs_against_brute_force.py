@@ -194,7 +194,7 @@ def test_url_rankings(spark, folder):
     assert report.keys() == exp.keys()
     for i, r in report.items():
         assert close(r.rank, exp[i])
-        assert r.line == f"{i} has rank: {r.rank!r}." or r.line.startswith(f"{i} has rank: ")
+        assert r.line.startswith(f"{i} has rank: ") and float(r.line[len(i) + 11 : -1]) == r.rank
 
     def host(u):
         if "://" not in u:

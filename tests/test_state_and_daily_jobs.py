@@ -103,7 +103,7 @@ def test_daily_load_reruns_replace_only_their_day(spark, lines, scratch):
     state_jobs.load_days(lines, f"{scratch}/links", f"{scratch}/bad")
     state_jobs.load_days(lines, f"{scratch}/links", f"{scratch}/bad", ["2026-11-02"])
     state_jobs.load_days(lines, f"{scratch}/links", f"{scratch}/bad", ["2026-11-02"])
-    got = sorted((str(r.day), r.src, r.dst, r.copies) for r in spark.read.parquet(f"{scratch}/links").collect())
+    got = sorted((str(r.day), r.src, r.dst, r.copies) for r in state_jobs.read_days(spark, f"{scratch}/links").collect())
     assert got == [
         ("2026-11-01", "a", "b", 2),
         ("2026-11-01", "a", "c", 1),
@@ -112,7 +112,7 @@ def test_daily_load_reruns_replace_only_their_day(spark, lines, scratch):
         ("2026-11-02", "c", "d", 1),
         ("2026-11-02", "d", "a:b", 1),
     ]
-    bad = spark.read.parquet(f"{scratch}/bad").groupBy(F.col("day").cast("string").alias("d")).count()
+    bad = state_jobs.read_days(spark, f"{scratch}/bad").groupBy(F.col("day").cast("string").alias("d")).count()
     assert {r.d: r["count"] for r in bad.collect()} == {"2026-11-01": 1, "2026-11-02": 3}
 
 
@@ -124,7 +124,7 @@ def test_report_lines_and_top_nodes(spark, data_dir):
     report = rank_reports.rank_report_lines(spark, folder).collect()
     assert {r.id for r in report} == exact.keys()
     for r in report:
-        assert r.line == f"{r.id} has rank: {r.rank!r}." or "E" in r.line
+        assert r.line.startswith(f"{r.id} has rank: ") and float(r.line[len(r.id) + 11 : -1]) == r.rank
     top = rank_reports.top_ranked_nodes(spark, folder).collect()
     best = sorted(exact.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     assert [r.position for r in top] == list(range(1, len(best) + 1))
