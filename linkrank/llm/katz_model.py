@@ -57,9 +57,10 @@ class Words(NamedTuple):
     def probability(self, words: np.ndarray) -> np.ndarray:
         """Every word's own probability; they sum to 1 with one unknown word per class."""
         whole = self.tokens + 0.1 * (self.distinct + 1)
-        kind = (words % np.uint64(CLASSES)).astype(np.int64)
+        classes = len(self.class_words)
+        kind = (words % np.uint64(classes)).astype(np.int64)
         held = self.class_words[kind]
-        out = (self.class_counts[kind] + 0.1 * held + 0.1 / CLASSES) / (held + 1)
+        out = (self.class_counts[kind] + 0.1 * held + 0.1 / classes) / (held + 1)
         at = self.place(words)
         out[at >= 0] = self.counts[at[at >= 0]] + 0.1
         return out / whole
@@ -137,6 +138,32 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pair_scores(context: np.ndarray, token: np.ndarray, times: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
+    """Log10 probability of each distinct pair, sorted by context, from the times it was seen in training.
+
+    Also each pair's context number, and per context its hash, its place among
+    the frequent words, its count, and what its seen tokens add up to here in
+    their shares and in their own probabilities. Unseen tokens of a frequent
+    context lack its back-off weight, as other parts hold more of its pairs.
+    """
+    first = np.concatenate(([True], context[1:] != context[:-1]))
+    group = np.cumsum(first) - 1
+    context = context[first]
+    frequent = words.place(context)
+    total = np.bincount(group, times)
+    known = np.where(frequent >= 0, words.counts[frequent], total)
+    # A context whose counts are all beyond discounting saves one count for what it has not seen.
+    share = discounts(times[times > 0])[np.minimum(times, DISCOUNTED + 1)] * times
+    saved_count = np.isclose(np.bincount(group, share), total) | (frequent >= 0)
+    share = share / np.maximum(1, known + saved_count)[group]
+    own = words.probability(token)
+    seen_share = np.bincount(group, share)
+    seen_own = np.bincount(group, own * (times > 0))
+    left = np.where(total > 0, (1 - seen_share) / np.maximum(1e-12, 1 - seen_own), 1.0)
+    score = np.log10(np.where(times > 0, share, own * np.where(frequent >= 0, 1.0, left)[group]))
+    return score, group, context, frequent, known, seen_share, seen_own
+
+
 def _part_scores(table: pa.Table, words: Words) -> dict[str, list]:
     """Score the tokens of one part; see ``score_documents`` for what the columns become."""
     kinds = dict(zip(PACKED, (np.uint64, np.uint32, np.uint64, np.uint32, None, np.int64, bool), strict=True))
@@ -161,24 +188,8 @@ def _part_scores(table: pa.Table, words: Words) -> dict[str, list]:
     context, token, pair = context[new], token[new], merged[pair]
     times = np.bincount(pair[learn], minlength=len(token))
 
-    first = np.concatenate(([True], context[1:] != context[:-1]))
-    group = np.cumsum(first) - 1
-    context = context[first]
-    frequent = words.place(context)
-    total = np.bincount(group, times)
-    known = np.where(frequent >= 0, words.counts[frequent], total)
-    start = context == START
-    # A context whose counts are all beyond discounting saves one count for what it has not seen.
-    share = discounts(times[times > 0])[np.minimum(times, DISCOUNTED + 1)] * times
-    saved_count = np.isclose(np.bincount(group, share), total) | (frequent >= 0)
-    share = share / np.maximum(1, known + saved_count)[group]
-    own = words.probability(token)
-    seen_share = np.bincount(group, share)
-    seen_own = np.bincount(group, own * (times > 0))
-    left = np.where(total > 0, (1 - seen_share) / np.maximum(1e-12, 1 - seen_own), 1.0)
-    split = frequent >= 0
-    score = np.log10(np.where(times > 0, share, own * np.where(split, 1.0, left)[group]))
-
+    score, group, context, frequent, known, seen_share, seen_own = _pair_scores(context, token, times, words)
+    split, start = frequent >= 0, context == START
     whole = np.log10(words.tokens + 0.1 * (words.distinct + 1))
     base = np.where(start, 0.0, np.log10(known + 0.1) - whole)
     open_pair = split[group] & (times == 0)

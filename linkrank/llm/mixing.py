@@ -103,8 +103,8 @@ def mix_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     total, everything = F.sum("tokens").over(Window.partitionBy()), F.sum("weight").over(Window.partitionBy())
     scaled = weights.withColumn("ratio", ratio).select(
         "*",
-        ((keep * total - F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-         / (everything - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))).alias("scale"),
+        F.try_divide(keep * total - F.coalesce(F.sum("tokens").over(before), F.lit(0)),
+                     everything - F.coalesce(F.sum("weight").over(before), F.lit(0.0))).alias("scale"),
     )
     fits = F.min(F.when((F.col("scale") * F.col("ratio") <= 1) & (F.col("ratio") > 0),
                         F.struct(-F.col("ratio"), "scale"))).over(Window.partitionBy())["scale"]
