@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,7 @@ def count_words(docs: DataFrame) -> Words:
 
 def _packed(ids: list, learn: list, hashes: list[np.ndarray], words: Words, parts: int) -> Iterator[tuple]:
     """One row per part with the block's pairs of it, sorted by context and word."""
+    block = xxhash.xxh3_64_intdigest(np.array(ids, np.int64).tobytes()) >> 1
     sizes = np.array([len(h) + 1 for h in hashes])
     context = np.concatenate([x for h in hashes for x in ((START,), h)]).astype(np.uint64)
     token = np.concatenate([x for h in hashes for x in (h, (END,))]).astype(np.uint64)
@@ -114,7 +116,7 @@ def _packed(ids: list, learn: list, hashes: list[np.ndarray], words: Words, part
             new = np.flatnonzero(np.concatenate(([True], c[1:] != c[:-1])))
             held, r = np.unique(r, return_inverse=True)
             small = np.uint16 if len(held) < 65536 else np.uint32
-            yield (p, c[new].tobytes(), np.diff(np.append(new, len(c))).astype(np.uint32).tobytes(), t.tobytes(), n.tobytes(),
+            yield (p, block, c[new].tobytes(), np.diff(np.append(new, len(c))).astype(np.uint32).tobytes(), t.tobytes(), n.tobytes(),
                    r.astype(small).tobytes(), np.array([ids[i] for i in held], np.int64).tobytes(),
                    np.array([learn[i] for i in held], bool).tobytes())
 
@@ -164,21 +166,29 @@ def _pair_scores(context: np.ndarray, token: np.ndarray, times: np.ndarray, word
     return score, group, context, frequent, known, seen_share, seen_own
 
 
-def _part_scores(table: pa.Table, words: Words) -> dict[str, list]:
-    """Score the tokens of one part; see ``score_documents`` for what the columns become."""
+def _part_scores(table: pa.Table, words: Words) -> pa.Table:
+    """Score the tokens of one part.
+
+    One row per block of documents holds what each of its documents got here, as
+    packed arrays in the order of its ids. Further rows hold what the seen tokens
+    of each frequent context add up to.
+    """
     kinds = dict(zip(PACKED, (np.uint64, np.uint32, np.uint64, np.uint32, None, np.int64, bool), strict=True))
-    held: dict[str, list] = {name: [] for name in ("context", "token", "pair", "id", "learn")}
-    pairs = 0
-    for block in table.to_pylist():
+    held: dict[str, list] = {name: [] for name in ("context", "token", "pair", "row", "learn")}
+    ids, pairs, documents = [], 0, [0]
+    blocks = table.to_pylist()
+    for block in blocks:
         b = {n: np.frombuffer(block[n], kind) for n, kind in kinds.items() if kind}
         rows = np.frombuffer(block["rows"], np.uint16 if len(b["ids"]) < 65536 else np.uint32)
         held["context"].append(np.repeat(b["contexts"], b["context_pairs"]))
         held["token"].append(b["tokens"])
         held["pair"].append(np.repeat(np.arange(pairs, pairs + len(b["tokens"])), b["pair_times"]))
-        held["id"].append(b["ids"][rows])
+        held["row"].append(rows.astype(np.int64) + documents[-1])
         held["learn"].append(b["learn"][rows])
+        ids.append(block["ids"])
         pairs += len(b["tokens"])
-    context, token, pair, ids, learn = (np.concatenate(held[n]) for n in held)
+        documents.append(documents[-1] + len(b["ids"]))
+    context, token, pair, row, learn = (np.concatenate(held[n]) for n in held)
     # The same pair from several blocks becomes one.
     order = np.lexsort((token, context))
     context, token = context[order], token[order]
@@ -187,30 +197,46 @@ def _part_scores(table: pa.Table, words: Words) -> dict[str, list]:
     merged[order] = np.cumsum(new) - 1
     context, token, pair = context[new], token[new], merged[pair]
     times = np.bincount(pair[learn], minlength=len(token))
-
     score, group, context, frequent, known, seen_share, seen_own = _pair_scores(context, token, times, words)
     split, start = frequent >= 0, context == START
+
     whole = np.log10(words.tokens + 0.1 * (words.distinct + 1))
     base = np.where(start, 0.0, np.log10(known + 0.1) - whole)
-    open_pair = split[group] & (times == 0)
-    documents, row = np.unique(ids, return_inverse=True)
-    n = len(documents)
-    sums = [np.bincount(row, x[pair], n) for x in (score, base[group], (~start)[group] * 1.0, ((known > 0) & ~start)[group] * 1.0)]
-    unseen = open_pair[pair]
+    n = documents[-1]
+    unseen = (split[group] & (times == 0))[pair]
     order = np.argsort(row[unseen], kind="stable")
     places = frequent[group[pair[unseen]]][order].astype(np.int32)
-    ends = np.searchsorted(row[unseen][order], np.arange(n + 1))
-    out = {"id": documents, "score": sums[0], "base": sums[1], "tokens": sums[2].astype(np.int64), "known": sums[3].astype(np.int64),
-           "open": [places[a:b].tobytes() if a < b else None for a, b in zip(ends, ends[1:])], "context": np.full(n, -1),
-           "seen_share": np.zeros(n), "seen_own": np.zeros(n)}
+    ends = np.concatenate(([0], np.cumsum(np.bincount(row[unseen], minlength=n))))
+    sums = {"score": np.bincount(row, score[pair], n), "base": np.bincount(row, base[group][pair], n),
+            "tokens": np.bincount(row, (~start)[group][pair], n).astype(np.int32),
+            "known": np.bincount(row, ((known > 0) & ~start)[group][pair], n).astype(np.int32),
+            "open_times": np.diff(ends).astype(np.int32)}
+    cut = list(zip(documents, documents[1:]))
+    out = {"block": [b["block"] for b in blocks], "ids": ids, "open": [places[ends[a] : ends[b]].tobytes() for a, b in cut]}
+    out |= {name: [values[a:b].tobytes() for a, b in cut] for name, values in sums.items()}
     more = {"context": frequent[split], "seen_share": seen_share[split], "seen_own": seen_own[split]}
-    m = int(split.sum())
-    return {k: pa.concat_arrays([pa.array(v, TYPES[k]), pa.array(more[k], TYPES[k]) if k in more else pa.nulls(m, TYPES[k])])
-            for k, v in out.items()}
+    return pa.table({
+        name: pa.concat_arrays([pa.array(out[name], kind) if name in out else pa.nulls(len(blocks), kind),
+                                pa.array(more[name], kind) if name in more else pa.nulls(int(split.sum()), kind)])
+        for name, kind in TYPES.items()
+    })
 
 
-TYPES = {"id": pa.int64(), "score": pa.float64(), "base": pa.float64(), "tokens": pa.int64(), "known": pa.int64(),
-         "open": pa.binary(), "context": pa.int64(), "seen_share": pa.float64(), "seen_own": pa.float64()}
+SUMS = {"score": np.float64, "base": np.float64, "tokens": np.int32, "known": np.int32}
+TYPES = {"block": pa.int64(), "ids": pa.binary(), **{n: pa.binary() for n in SUMS}, "open_times": pa.binary(), "open": pa.binary(),
+         "context": pa.int64(), "seen_share": pa.float64(), "seen_own": pa.float64()}
+
+
+def _block_scores(table: pa.Table, weights: np.ndarray) -> pa.Table:
+    """``id, score, base, tokens, known`` of one block's documents, from all parts."""
+    ids = np.concatenate([np.frombuffer(b, np.int64) for b in table["ids"].to_pylist()])
+    found = {n: np.concatenate([np.frombuffer(b, kind) for b in table[n].to_pylist()]) for n, kind in SUMS.items()}
+    times = np.concatenate([np.frombuffer(b, np.int32) for b in table["open_times"].to_pylist()])
+    backed_off = weights[np.concatenate([np.frombuffer(b, np.int32) for b in table["open"].to_pylist()])]
+    found["score"] = found["score"] + np.bincount(np.repeat(np.arange(len(ids)), times), backed_off, len(ids))
+    documents, row = np.unique(ids, return_inverse=True)
+    sums = {n: np.bincount(row, values, len(documents)) for n, values in found.items()}
+    return pa.table({"id": documents, **{n: v.astype(np.int64) if SUMS[n] is np.int32 else v for n, v in sums.items()}})
 
 
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learn") -> DataFrame:
@@ -235,7 +261,7 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         def block() -> pa.RecordBatch:
             columns = zip(*_packed(ids, learn, hashes, shared.value, parts), strict=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(columns)], ["part", *PACKED])
+                [pa.array(c, pa.int64() if i < 2 else pa.binary()) for i, c in enumerate(columns)], ["part", "block", *PACKED])
 
         for batch in batches:
             for doc, text, known in zip(*[c.to_pylist() for c in batch.columns], strict=True):
@@ -250,9 +276,9 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             yield block()
 
     def score(table: pa.Table) -> pa.Table:
-        return pa.table(_part_scores(table, shared.value))
+        return _part_scores(table, shared.value)
 
-    packed = docs.mapInArrow(pack, "part long, " + ", ".join(f"{n} binary" for n in PACKED))
+    packed = docs.mapInArrow(pack, "part long, block long, " + ", ".join(f"{n} binary" for n in PACKED))
     kinds = {pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
     scored = saved(packed.groupBy("part").applyInArrow(score, ", ".join(f"{n} {kinds[t]}" for n, t in TYPES.items())), "part-scores")
 
@@ -262,15 +288,12 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         np.maximum(1e-12, 1 - left["share"].to_numpy()) / np.maximum(1e-12, 1 - left["own"].to_numpy()))
     backed_off = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            more = [backed_off.value[np.frombuffer(o, np.int32)].sum() if o else 0.0 for o in batch.column(5).to_pylist()]
-            scores = batch.column(1).to_numpy() + np.array(more)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), *batch.columns[2:5]], ["id", "score", "base", "tokens", "known"])
+    def close(table: pa.Table) -> pa.Table:
+        return _block_scores(table, backed_off.value)
 
-    rows = scored.where("id is not null").select("id", "score", "base", "tokens", "known", "open")
-    sums = rows.mapInArrow(close, "id long, score double, base double, tokens long, known long").groupBy("id").agg(
-        *[F.sum(n).alias(n) for n in ("score", "base", "tokens", "known")])
+    blocks = scored.where("block is not null").drop("context", "seen_share", "seen_own")
+    sums = blocks.groupBy("block").applyInArrow(close, "id long, score double, base double, tokens long, known long").groupBy("id").agg(
+        *[F.sum(n).alias(n) for n in SUMS])
     texts = docs.groupBy("id").agg(F.count("*").alias("texts"))
     ends = float(words.counts[words.frequent == START][0])
     end = float(np.log10(ends + 0.1) - np.log10(words.tokens + 0.1 * (words.distinct + 1)))
