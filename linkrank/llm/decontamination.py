@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.tables import slices
+
 #: ASCII letters in lower case; every ASCII character but letters and digits becomes a blank.
 _NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -76,7 +78,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_
     shared = _shared_items(docs, benchmark, item_id_col, item_text_col, max_benchmark_chars)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield _scanned(batch.column(0), batch.column(1), shared.value, window)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(scan, SCHEMA)
@@ -94,7 +96,7 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
     place = docs.columns.index(text_col)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = _scanned(batch.column(place), batch.column(place), shared.value, window)
             counts = zip(found["n_hit"].to_pylist(), found["n_words"].to_pylist(), strict=True)
             yield batch.filter(pa.array([not hit or 100 * hit < percent * words for hit, words in counts], pa.bool_()))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import saved
+from linkrank.llm.tables import saved, slices
 from linkrank.llm.words import hash_words, mixed, words_of
 
 START, END = np.uint64(1), np.uint64(2)
@@ -263,7 +263,7 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64() if i < 2 else pa.binary()) for i, c in enumerate(columns)], ["part", "block", *PACKED])
 
-        for batch in batches:
+        for batch in slices(batches):
             for doc, text, known in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 hashes.append(hash_words(words_of(text)))
                 ids.append(doc)

@@ -136,12 +136,11 @@ def license_statements(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     detections. Rows that repeat an id must repeat its text; their detections
     are the id's. Rows without an id have word counts only.
     """
-    spark = docs.sparkSession
     rules = [(*r, False) for r in signature_rules()]
     rules += [(label, phrase.split(" ")[0], 9, 1.0, phrase, True) for phrase, label in PHRASES.items()]
-    table = spark.createDataFrame(
-        rules, "label string, keyword string, priority int, confidence double, pattern string, phrase boolean"
-    )
+    names = ("label", "keyword", "priority", "confidence", "pattern", "phrase")
+    rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule, strict=True)]) for rule in rules]
+    table = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
     keywords = sorted({r[1] for r in rules})
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

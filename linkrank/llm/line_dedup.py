@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, saved
+from linkrank.llm.tables import connected_components, join_spread, saved, slices
 
 #: Shortest line with one allowed edit, with two, and so on.
 STEPS = (24, 64)
@@ -80,7 +80,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
     """``id, line_no, node, line`` of every line with a visible character; ``line`` has its outer blanks cut."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, numbers, nodes, lines = [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for i, line in enumerate((text or "").split("\n")):
@@ -121,7 +121,7 @@ def _entries(lines: DataFrame) -> DataFrame:
     """``key, node, indexed`` for the lines that may have a partner with edits."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, owners, indexed = [], [], []
             for node, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = list(_keys(line))
@@ -141,7 +141,7 @@ def _profiled(lines: DataFrame) -> DataFrame:
         return int(np.packbits(np.bincount(codes & 63, minlength=64).astype(np.uint8) & 1).view(np.int64)[0])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             codes = [np.frombuffer(t.encode("utf-32-le", "replace"), np.uint32).astype(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([odd(c) for c in codes], pa.int64()),
@@ -154,7 +154,7 @@ def _linked(pairs: DataFrame) -> DataFrame:
     """The ``a, b`` of ``pairs (a, b, s, t)`` whose texts are close enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
             close = pa.array([within(s, t, allowed_edits(max(len(s), len(t)))) for s, t in texts], pa.bool_())
             yield batch.select([0, 1]).filter(close)
@@ -210,7 +210,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, *, id_col: str = "doc_i
     place = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(place).to_pylist()
             for i, numbers in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 if numbers and texts[i]:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, saved
+from linkrank.llm.tables import connected_components, join_spread, saved, slices
 from linkrank.llm.words import shingle_set
 
 #: Standard deviations by which a sketch may miss its expected overlap.
@@ -47,7 +47,7 @@ def sketches(docs: DataFrame, words: int, sketch_size: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        for batch in batches:
+        for batch in slices(batches):
             sizes, digests, smallest = [], [], []
             for text in batch.column(1).to_pylist():
                 values = shingle_set(text, words)
@@ -134,7 +134,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """``id, hashes``: all run hashes of the documents with these ids."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(text, words).view(np.int64) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "hashes"])
 

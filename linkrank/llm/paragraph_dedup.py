@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, saved
+from linkrank.llm.tables import connected_components, join_spread, saved, slices
 from linkrank.llm.words import hash_words, mixed, run_hashes, words_of
 
 
@@ -41,7 +41,7 @@ def paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
     """``id, start, end, node, n_words, line`` of every paragraph of ``docs (id, text)``; ends are exclusive."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, starts, ends, nodes, sizes, lines = [], [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 at = 0
@@ -67,7 +67,7 @@ def _banded(lines: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.unique(run_hashes(hash_words(words_of(t)), words)) for t in batch.column(1).to_pylist()]
             keys = [_signature(runs, bands, rows, seeds) for runs in found]
             yield pa.RecordBatch.from_arrays(
@@ -82,7 +82,7 @@ def _full_sets(nodes: DataFrame, docs: DataFrame, min_words: int, words: int) ->
     """``node, runs``: all run hashes of these paragraphs."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [np.unique(run_hashes(hash_words(words_of(t)), words)).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "runs"])
 

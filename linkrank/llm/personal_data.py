@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.tables import slices
+
 KINDS = ["email", "ip", "card", "phone"]
 #: All entity types of the model; the last is for passwords, tokens and keys.
 TYPES = [*KINDS, "secret"]
@@ -273,7 +275,7 @@ def personal_data(docs: DataFrame, weights: np.ndarray, *, id_col: str = "doc_id
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("fixed", pa.bool_())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 fixed = pattern_spans(text) if text else []

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.tables import slices
+
 #: Labelled documents that suffice to train on; the bound on what training holds in memory.
 TRAINING_ROWS = 4000
 WORD_BUCKETS = 1 << 14
@@ -111,7 +113,7 @@ def train_on(labelled: DataFrame, *, text_col: str = "text", label_col: str = "q
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [features(text) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[0].tobytes() for f in found], pa.binary()), pa.array([f[1].tobytes() for f in found], pa.binary()),
@@ -130,7 +132,7 @@ def score_documents(docs: DataFrame, machine: FactorisationMachine, *, id_col: s
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = [shared.value.score(*features(text)) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 
@@ -148,7 +150,7 @@ def keep_good(docs: DataFrame, machine: FactorisationMachine, threshold: float,
     place = docs.columns.index(text_col)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             good = [shared.value.score(*features(text)) >= threshold for text in batch.column(place).to_pylist()]
             yield batch.filter(pa.array(good, pa.bool_()))
 

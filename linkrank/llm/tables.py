@@ -6,6 +6,9 @@ only the tasks it was running, and later steps start from a short plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,13 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task holds as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back."""
     spark = df.sparkSession
