@@ -16,6 +16,9 @@ shingles, and a document's sketch is its ``sketch_size`` smallest hashes.
 4. The sketch of the union estimates the similarity and drops clear misses.
 5. Links are confirmed on the full sets. Every document first tries its most
    similar candidate; pairs already joined through others need no check.
+6. What a long list still leaves in different components meets again through
+   the rarest runs of the full sets, where no pair of the wanted similarity can
+   be missed, and is confirmed likewise.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, saved, slices
+from linkrank.llm.tables import connected_components, join_spread, pairs_between_parts, saved, slices
 from linkrank.llm.words import shingle_set
 
 #: Standard deviations by which a sketch may miss its expected overlap.
@@ -63,14 +66,14 @@ def sketches(docs: DataFrame, words: int, sketch_size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, n_shingles long, digest binary, sketch array<long>")
 
 
-def _prefixes(reps: DataFrame, similarity: float, sketch_size: int) -> DataFrame:
-    """``value, holders, id, n_shingles``: the rarest shared hashes of each sketch.
+def _prefixes(sets: DataFrame, need: Column) -> DataFrame:
+    """``value, holders, id, n_shingles``: the rarest shared hashes of each of ``sets (id, n_shingles, hashes)``.
 
-    ``holders`` is the number of sketches with the hash.
+    ``holders`` is the number of sets with the hash. Two sets that share at least
+    ``need`` hashes of each have one of these in common.
     """
-    each = reps.select("id", "n_shingles", F.explode("sketch").alias("value"))
+    each = sets.select("id", "n_shingles", F.explode("hashes").alias("value"))
     shared = each.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    need = F.least(F.ceil(F.col("n_shingles") * similarity - 1e-9), F.lit(required_overlap(similarity, sketch_size)))
     by_doc = (
         each.join(shared, "value")
         .groupBy("id", "n_shingles")
@@ -170,7 +173,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     copies = join_spread(filled.select("digest", F.col("id").alias("a")), repeated, "digest").where("a <> b").select("a", "b")
     reps = saved(filled.join(reps.select("id"), "id", "left_semi").select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "distinct-sketches")
 
-    lists = saved(_prefixes(reps, similarity, sketch_size), "sketch-lists")
+    whole = F.ceil(F.col("n_shingles") * similarity - 1e-9)
+    lists = saved(_prefixes(reps.withColumnRenamed("sketch", "hashes"),
+                            F.least(whole, F.lit(required_overlap(similarity, sketch_size)))), "sketch-lists")
     long = lists.where(F.col("holders") > short_list)
     near = saved(_estimated(_pairs_of_short_lists(lists.where(F.col("holders") <= short_list), similarity), reps,
                             similarity, sketch_size), "candidate-pairs")
@@ -190,7 +195,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         .join(joined.select(F.col("id").alias("b"), F.col("component_id").alias("cb")), "b", "left")
         .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b").distinct()
     )
-    found = connected_components(links.union(_confirmed(rest, sets, similarity)).union(copies))
+    links = saved(links.union(_confirmed(rest, sets, similarity)), "links")
+    if not long.isEmpty():
+        joined = connected_components(links).withColumnRenamed("component_id", "part")
+        crowd = sets.join(long.select("id").distinct(), "id", "left_semi").withColumn("n_shingles", F.size("hashes"))
+        open_ = _prefixes(crowd, whole).join(joined, "id", "left").select(
+            F.col("value").alias("key"), F.col("id").alias("node"), F.coalesce("part", "id").alias("part"),
+            F.col("n_shingles").alias("size"))
+        missed = _estimated(pairs_between_parts(open_, similarity), reps, similarity, sketch_size)
+        links = links.union(_confirmed(saved(missed, "candidate-pairs"), sets, similarity))
+    found = connected_components(links.union(copies))
     return (
         table.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")).join(found, "id", "left")
         .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

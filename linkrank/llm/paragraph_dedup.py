@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, saved, slices
+from linkrank.llm.tables import connected_components, join_spread, pairs_between_parts, saved, slices
 from linkrank.llm.words import hash_words, mixed, run_hashes, words_of
 
 
@@ -99,8 +99,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = 15,
-                        words: int = 5, similarity: float = 0.8, recall: float = 0.999, rows: int = 3,
-                        short_list: int = 200) -> DataFrame:
+                        words: int = 5, similarity: float = 0.8, recall: float = 0.999, rows: int = 3) -> DataFrame:
     """``id, start, end, n_words, cluster, copies, kept`` of every paragraph that occurs more than once.
 
     ``start`` and ``end`` are character offsets. Paragraphs are linked when the
@@ -112,8 +111,8 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     the first one's paragraphs are kept together. Rows without an id are left out.
 
     Every member of a band is first compared with one of the band, picked by a
-    different order per band. What these links join needs no more checks; other
-    members of bands with at most ``short_list`` paragraphs are then all paired.
+    different order per band. What these links join needs no more checks; all
+    other pairs that meet in a band are then compared as well.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     bands = bands_for(similarity, recall, rows)
@@ -128,12 +127,9 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     stars = met.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     links = saved(_verified(stars.distinct(), sets, similarity), "paragraph-links")
     joined = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "part"})
-    open_ = met.where(F.col("members").between(3, short_list)).join(joined, "node", "left").withColumn(
-        "part", F.coalesce("part", "node"))
-    near = (F.col("x.n_runs") >= similarity * F.col("y.n_runs") - 1e-6) & (F.col("y.n_runs") >= similarity * F.col("x.n_runs") - 1e-6)
-    rest = open_.alias("x").join(open_.alias("y"), "band").where(
-        (F.col("x.node") < F.col("y.node")) & (F.col("x.part") != F.col("y.part")) & near
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    open_ = met.where("members > 2").join(joined, "node", "left").select(
+        F.col("band").alias("key"), "node", F.coalesce("part", "node").alias("part"), F.col("n_runs").alias("size"))
+    rest = pairs_between_parts(open_, similarity)
     links = links.union(_verified(saved(rest, "paragraph-pairs"), sets, similarity))
     clusters = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "cluster"})
     placed = places.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))

@@ -35,7 +35,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def join_spread(rows: DataFrame, groups: DataFrame, key: str, ways: int = 16) -> DataFrame:
-    """Inner join of many ``rows`` per key with one row of ``groups`` per key.
+    """Inner join of many ``rows`` per key with few rows of ``groups`` per key.
 
     Every key is dealt to ``ways`` tasks, so one that holds a large part of the
     rows does not end up in a single task. ``groups`` is repeated for it, so keep
@@ -46,6 +46,23 @@ def join_spread(rows: DataFrame, groups: DataFrame, key: str, ways: int = 16) ->
     return rows.withColumn("way", way).join(copies, [key, "way"]).drop("way")
 
 
+def pairs_between_parts(members: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: pairs that meet under a key but lie in different parts, and are of similar size.
+
+    ``members`` has ``key, node, part, size``. Nearly all members of a large key
+    are in one part by now. Only the others are compared with the whole key, so
+    the pairs grow with them and not with the square of the key's members.
+    """
+    parts = members.groupBy("key", "part").count()
+    main = parts.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
+    members = saved(join_spread(members, main.where("parts > 1").drop("parts"), "key"), "open-members")
+    others = members.where("part <> main").select("key", F.col("node").alias("a"), F.col("part").alias("a_part"), F.col("size").alias("a_size"))
+    alike = (F.col("size") >= similarity * F.col("a_size") - 1e-6) & (F.col("a_size") >= similarity * F.col("size") - 1e-6)
+    return join_spread(members, others, "key").where(
+        (F.col("part") != F.col("a_part")) & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("node"))) & alike
+    ).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """``id, component_id`` for every end of ``edges (a, b)``; the component is its smallest id.
 
