@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, pairs_between_parts, saved, slices
+from linkrank.llm.tables import component_links, connected_components, join_spread, pairs_between_parts, saved, slices
 from linkrank.llm.words import shingle_set
 
 #: Standard deviations by which a sketch may miss its expected overlap.
@@ -187,23 +187,22 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     ends = pairs.union(pairs.select("b", "a", "estimate"))
     best = ends.groupBy("a").agg(F.max_by("b", F.struct("estimate", -F.col("b"))).alias("b"))
-    links = saved(_confirmed(best, sets, similarity), "links")
-    joined = saved(connected_components(links), "components")
+    joined = connected_components(_confirmed(best, sets, similarity))
     rest = (
         pairs.select("a", "b")
         .join(joined.select(F.col("id").alias("a"), F.col("component_id").alias("ca")), "a", "left")
         .join(joined.select(F.col("id").alias("b"), F.col("component_id").alias("cb")), "b", "left")
         .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b").distinct()
     )
-    links = saved(links.union(_confirmed(rest, sets, similarity)), "links")
+    links = component_links(joined).union(_confirmed(rest, sets, similarity))
     if not long.isEmpty():
-        joined = connected_components(links).withColumnRenamed("component_id", "part")
+        joined = connected_components(links)
         crowd = sets.join(long.select("id").distinct(), "id", "left_semi").withColumn("n_shingles", F.size("hashes"))
         open_ = _prefixes(crowd, whole).join(joined, "id", "left").select(
-            F.col("value").alias("key"), F.col("id").alias("node"), F.coalesce("part", "id").alias("part"),
+            F.col("value").alias("key"), F.col("id").alias("node"), F.coalesce("component_id", "id").alias("part"),
             F.col("n_shingles").alias("size"))
         missed = _estimated(pairs_between_parts(open_, similarity), reps, similarity, sketch_size)
-        links = links.union(_confirmed(saved(missed, "candidate-pairs"), sets, similarity))
+        links = component_links(joined).union(_confirmed(saved(missed, "candidate-pairs"), sets, similarity))
     found = connected_components(links.union(copies))
     return (
         table.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")).join(found, "id", "left")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import connected_components, join_spread, pairs_between_parts, saved, slices
+from linkrank.llm.tables import component_links, connected_components, join_spread, pairs_between_parts, saved, slices
 from linkrank.llm.words import hash_words, mixed, run_hashes, words_of
 
 
@@ -125,12 +125,11 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     met = saved(band_rows.join(shared, "band"), "paragraph-meetings")
     sets = saved(_full_sets(met.select("node").distinct(), docs, min_words, words), "paragraph-sets")
     stars = met.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
-    links = saved(_verified(stars.distinct(), sets, similarity), "paragraph-links")
-    joined = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "part"})
-    open_ = met.where("members > 2").join(joined, "node", "left").select(
-        F.col("band").alias("key"), "node", F.coalesce("part", "node").alias("part"), F.col("n_runs").alias("size"))
+    joined = connected_components(_verified(stars.distinct(), sets, similarity))
+    open_ = met.where("members > 2").join(joined.withColumnRenamed("id", "node"), "node", "left").select(
+        F.col("band").alias("key"), "node", F.coalesce("component_id", "node").alias("part"), F.col("n_runs").alias("size"))
     rest = pairs_between_parts(open_, similarity)
-    links = links.union(_verified(saved(rest, "paragraph-pairs"), sets, similarity))
+    links = component_links(joined).union(_verified(saved(rest, "paragraph-pairs"), sets, similarity))
     clusters = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "cluster"})
     placed = places.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
     placed = saved(placed, "clustered-paragraphs")

@@ -72,7 +72,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     with very many neighbours is never gathered into one row. The number of
     rounds grows with the logarithm of the longest chain.
 
-    Rows with a null end and self-links are ignored; no rows give no rows.
+    Rows with a null end and self-links are ignored; no rows give no rows. To add
+    links to known components, pass ``component_links`` of them with the new
+    links: this takes fewer rounds than the old links would.
     """
     edges = saved(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -88,14 +90,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         after = saved(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "component-edges")
         # Done when every node has one link and no node is both a member and a smallest id.
-        open_nodes = after.groupBy("a").count().where("count > 1").select("a").union(
-            after.select("a").join(after.select(F.col("b").alias("a")), "a", "left_semi")
-        )
+        roles = after.select("a", F.lit(1).alias("links"), F.lit(False).alias("least")).union(
+            after.select("b", F.lit(0), F.lit(True)))
+        open_nodes = roles.groupBy("a").agg(F.sum("links").alias("links"), F.max("least").alias("least"))
         edges = after
-        if open_nodes.isEmpty():
+        if open_nodes.where("links > 1 or links = 1 and least").count() == 0:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
         edges.select("b", "b").distinct()
     )
+
+
+def component_links(components: DataFrame) -> DataFrame:
+    """``a, b``: one link from each member of ``components (id, component_id)`` to its smallest id."""
+    return components.where("id <> component_id").select(F.col("id").alias("a"), F.col("component_id").alias("b"))
