@@ -18,7 +18,9 @@ shingles, and a document's sketch is its ``sketch_size`` smallest hashes.
    similar candidate; pairs already joined through others need no check.
 6. What a long list still leaves in different components meets again through
    the rarest runs of the full sets, where no pair of the wanted similarity can
-   be missed, and is confirmed likewise.
+   be missed, and is confirmed likewise. How many runs follow the common one in
+   the order of rarity bounds what a pair can share, so documents that have only
+   boilerplate in common are not compared.
 """
 
 from __future__ import annotations
@@ -67,9 +69,10 @@ def sketches(docs: DataFrame, words: int, sketch_size: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, need: Column) -> DataFrame:
-    """``value, holders, id, n_shingles``: the rarest shared hashes of each of ``sets (id, n_shingles, hashes)``.
+    """``value, holders, reach, id, n_shingles``: the rarest shared hashes of each of ``sets (id, n_shingles, hashes)``.
 
-    ``holders`` is the number of sets with the hash. Two sets that share at least
+    ``holders`` is the number of sets with the hash, and ``reach`` counts the
+    set's shared hashes from this one on, in the order of rarity. Two sets that share at least
     ``need`` hashes of each have one of these in common.
     """
     each = sets.select("id", "n_shingles", F.explode("hashes").alias("value"))
@@ -82,8 +85,9 @@ def _prefixes(sets: DataFrame, need: Column) -> DataFrame:
         .withColumn("take", (F.size("held") - need + 1).cast("int"))
         .where("take > 0")
     )
-    return by_doc.select("id", "n_shingles", F.explode(F.slice("held", F.lit(1), F.col("take"))).alias("h")).select(
-        "h.value", "h.holders", "id", "n_shingles"
+    rarest = F.posexplode(F.slice("held", F.lit(1), F.col("take"))).alias("place", "h")
+    return by_doc.select("id", "n_shingles", F.size("held").alias("n_held"), rarest).select(
+        "h.value", "h.holders", (F.col("n_held") - F.col("place")).alias("reach"), "id", "n_shingles"
     )
 
 
@@ -200,7 +204,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         crowd = sets.join(long.select("id").distinct(), "id", "left_semi").withColumn("n_shingles", F.size("hashes"))
         open_ = _prefixes(crowd, whole).join(joined, "id", "left").select(
             F.col("value").alias("key"), F.col("id").alias("node"), F.coalesce("component_id", "id").alias("part"),
-            F.col("n_shingles").alias("size"))
+            F.col("n_shingles").alias("size"), "reach")
         missed = _estimated(pairs_between_parts(open_, similarity), reps, similarity, sketch_size)
         links = component_links(joined).union(_confirmed(saved(missed, "candidate-pairs"), sets, similarity))
     found = connected_components(links.union(copies))

@@ -127,7 +127,7 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     stars = met.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     joined = connected_components(_verified(stars.distinct(), sets, similarity))
     open_ = met.where("members > 2").join(joined.withColumnRenamed("id", "node"), "node", "left").select(
-        F.col("band").alias("key"), "node", F.coalesce("component_id", "node").alias("part"), F.col("n_runs").alias("size"))
+        F.col("band").alias("key"), "node", F.coalesce("component_id", "node").alias("part"), F.col("n_runs").alias("size"), F.col("n_runs").alias("reach"))
     rest = pairs_between_parts(open_, similarity)
     links = component_links(joined).union(_verified(saved(rest, "paragraph-pairs"), sets, similarity))
     clusters = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "cluster"})

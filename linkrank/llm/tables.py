@@ -34,7 +34,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_spread(rows: DataFrame, groups: DataFrame, key: str, ways: int = 16) -> DataFrame:
+def join_spread(rows: DataFrame, groups: DataFrame, *keys: str, ways: int = 16) -> DataFrame:
     """Inner join of many ``rows`` per key with few rows of ``groups`` per key.
 
     Every key is dealt to ``ways`` tasks, so one that holds a large part of the
@@ -43,23 +43,31 @@ def join_spread(rows: DataFrame, groups: DataFrame, key: str, ways: int = 16) ->
     """
     way = F.pmod(F.xxhash64(*rows.columns), F.lit(ways))
     copies = groups.withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
-    return rows.withColumn("way", way).join(copies, [key, "way"]).drop("way")
+    return rows.withColumn("way", way).join(copies, [*keys, "way"]).drop("way")
 
 
 def pairs_between_parts(members: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: pairs that meet under a key but lie in different parts, and are of similar size.
-
-    ``members`` has ``key, node, part, size``. Nearly all members of a large key
-    are in one part by now. Only the others are compared with the whole key, so
-    the pairs grow with them and not with the square of the key's members.
+    """``a, b``: pairs that meet under a key, lie in different parts and may reach the similarity.
+
+    ``members`` has ``key, node, part, size, reach``: the size of the node's set,
+    and how much of it a pair whose first common element is this key can share.
+    Most members of a large key are in one part by now. Only the others are
+    compared with the whole key, and of two nodes the smaller one must reach far
+    enough for a partner of its own size. So members that have too little in
+    common with anybody are never paired among themselves.
     """
-    parts = members.groupBy("key", "part").count()
-    main = parts.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
-    members = saved(join_spread(members, main.where("parts > 1").drop("parts"), "key"), "open-members")
-    others = members.where("part <> main").select("key", F.col("node").alias("a"), F.col("part").alias("a_part"), F.col("size").alias("a_size"))
-    alike = (F.col("size") >= similarity * F.col("a_size") - 1e-6) & (F.col("a_size") >= similarity * F.col("size") - 1e-6)
-    return join_spread(members, others, "key").where(
-        (F.col("part") != F.col("a_part")) & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("node"))) & alike
+    both = similarity / (1 + similarity)  # the share of both sizes together that a linked pair has in common
+    members = members.withColumn("close", F.col("reach") >= 2 * both * F.col("size") - 1e-6)
+    parts = members.groupBy("key", "part").agg(F.count("*").alias("count"), F.max("close").alias("close"))
+    main = parts.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"),
+                                    F.max("close").alias("any_close"))
+    members = saved(join_spread(members, main.where("parts > 1 and any_close").select("key", "main"), "key"), "open-members")
+    others = members.where("part <> main").select(
+        "key", F.explode(F.when(F.col("close"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("close"),
+        F.col("node").alias("a"), F.col("part").alias("a_part"), F.col("size").alias("a_size"), F.col("reach").alias("a_reach"))
+    return join_spread(members, others, "key", "close").where(
+        (F.col("part") != F.col("a_part")) & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("node")))
+        & (F.least("reach", "a_reach") >= both * (F.col("size") + F.col("a_size")) - 1e-6)
     ).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
