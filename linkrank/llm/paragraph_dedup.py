@@ -126,8 +126,12 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     sets = saved(_full_sets(met.select("node").distinct(), docs, min_words, words), "paragraph-sets")
     stars = met.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     joined = connected_components(_verified(stars.distinct(), sets, similarity))
-    open_ = met.where("members > 2").join(joined.withColumnRenamed("id", "node"), "node", "left").select(
-        F.col("band").alias("key"), "node", F.coalesce("component_id", "node").alias("part"), F.col("n_runs").alias("size"), F.col("n_runs").alias("reach"))
+    # Two paragraphs can share no more than the runs that more than one paragraph has.
+    runs = sets.select("node", F.explode("runs").alias("run"))
+    shared_runs = runs.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
+    reach = runs.join(shared_runs, "run").groupBy("node").agg(F.count("*").alias("reach"))
+    open_ = met.where("members > 2").join(reach, "node").join(joined.withColumnRenamed("id", "node"), "node", "left").select(
+        F.col("band").alias("key"), "node", F.coalesce("component_id", "node").alias("part"), F.col("n_runs").alias("size"), "reach")
     rest = pairs_between_parts(open_, similarity)
     links = component_links(joined).union(_verified(saved(rest, "paragraph-pairs"), sets, similarity))
     clusters = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "cluster"})
