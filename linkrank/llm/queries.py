@@ -19,8 +19,9 @@ from linkrank.llm import (
     paragraph_dedup,
     personal_data,
     quality,
+    shared_passages,
 )
-from linkrank.llm.tables import read_documents
+from linkrank.llm.tables import read_documents, saved
 
 #: Score from which a document counts as good.
 GOOD = 0.7
@@ -45,9 +46,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per paragraph that occurs more than once, with its place and whether this copy stays."""
-    found = paragraph_dedup.repeated_paragraphs(read_documents(spark, tables_dir))
-    return found.withColumnRenamed("id", "doc_id")
+    """One row per repeated paragraph or passage, with its place and whether this copy stays.
+
+    Whole paragraphs repeat each other if they are similar; passages of 50 words
+    or more repeat word for word anywhere in a text, also across line ends.
+    """
+    docs = read_documents(spark, tables_dir)
+    found = saved(paragraph_dedup.repeated_paragraphs(docs), "repeated-paragraphs")
+    passages = shared_passages.shared_passages(docs, found.where("not kept").select("id", "start", "end"))
+    return found.unionByName(passages).withColumnRenamed("id", "doc_id")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,16 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Character offsets where each of the words starts and ends (exclusive)."""
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    blank = np.concatenate(([True], (data == 32) | (data >= 9) & (data <= 13), [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    if not text.isascii():
+        edges = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[edges]
+    return edges[::2], edges[1::2]
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -22,6 +22,8 @@ from linkrank.llm import (
     paragraph_dedup,
     personal_data,
     quality,
+    queries,
+    shared_passages,
 )
 from linkrank.llm.tables import connected_components
 from linkrank.llm.words import shingle_set
@@ -152,6 +154,41 @@ def test_repeated_paragraphs(spark):
     assert paragraph_dedup.repeated_paragraphs(table(spark, docs).limit(0)).count() == 0
 
 
+def test_passages_inside_longer_texts(spark, scratch):
+    """Every word of every run of 50 words that stands in two places is reported, and one copy stays."""
+    rng = random.Random(12)
+
+    def prose(n):
+        return [f"\u00e4{rng.randrange(5000)}" for _ in range(n)]
+
+    shared, short, common = prose(130), prose(49), prose(50)
+    texts = [prose(90) + shared + prose(70), prose(200) + shared[:80] + prose(40) + short, prose(10) + shared[60:] + prose(300) + short,
+             common + prose(5), prose(7) + common, prose(30) + shared[20:75] + common + prose(9), ["same"] * 120, prose(49)]
+    # Lines of eight words, so that no line is a paragraph; one text is a single line.
+    docs = [(i, " ".join(w + ("\n" if i and n % 8 == 7 else "") for n, w in enumerate(t))) for i, t in enumerate(texts)]
+    table(spark, [*docs, (20, None), (21, ""), (None, docs[0][1])]).write.parquet(f"{scratch}/documents.parquet")
+    got = queries.repeated_passages(spark, scratch).collect()
+
+    seen = {}
+    for i, t in enumerate(texts):
+        for at in range(len(t) - 49):
+            seen.setdefault(tuple(t[at : at + 50]), []).append((i, at))
+    wanted = {kept: {(i, at + n) for places in seen.values() if len(places) > 1 for i, at in (places[:1] if kept else places[1:])
+                     for n in range(50)} for kept in (True, False)}
+    for kept in (True, False):
+        found = set()
+        for r in got:
+            if r.kept == kept:
+                text = docs[r.doc_id][1]
+                first = len(text[: r.start].split())
+                assert len(text[r.start : r.end].split()) == r.n_words >= 50
+                found |= {(r.doc_id, first + n) for n in range(r.n_words)}
+        assert found == wanted[kept]
+    assert {r.cluster for r in got if not r.kept} <= {r.cluster for r in got if r.kept}
+    assert [(r.start, r.n_words) for r in got if r.doc_id == 1] == [(docs[1][1].index(shared[0]), 80)]
+    assert shared_passages.shared_passages(table(spark, docs).limit(0)).count() == 0
+
+
 def test_repeated_lines(spark):
     line = "a line of boilerplate that is long enough for two typing errors to pass"
     docs = [(1, f"one\n{line}\nend of one"), (2, f"{line.replace('boiler', 'boyler')}\nsomething else\n\n" + "y" * 90),
