@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 from linkrank.llm.tables import component_links, connected_components, join_spread, pairs_between_parts, saved, slices
 from linkrank.llm.words import shingle_set
 
+#: Flipped in stored hashes, so that their order as signed numbers is the order in which sketches are cut.
+TOP_BIT = np.uint64(1 << 63)
 #: Standard deviations by which a sketch may miss its expected overlap.
 MARGIN = 4.75
 
@@ -58,7 +60,7 @@ def sketches(docs: DataFrame, words: int, sketch_size: int) -> DataFrame:
                 values = shingle_set(text, words)
                 sizes.append(len(values))
                 digests.append(xxhash.xxh3_128_digest(values.tobytes()) if len(values) else None)
-                smallest.append(values[:sketch_size].view(np.int64))
+                smallest.append((values[:sketch_size] ^ TOP_BIT).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(smallest, pa.list_(pa.int64()))],

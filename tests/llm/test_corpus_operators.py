@@ -5,6 +5,7 @@ rows, and extra columns named like the operators' own.
 """
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -94,6 +95,22 @@ def test_required_overlap_is_safe():
     assert (shared < near_duplicates.required_overlap(0.85, 64)).mean() < 1e-4
 
 
+def test_sketches_estimate_short_documents(spark):
+    """The estimate comes from the smallest hashes of the union, for sets just larger than a sketch too."""
+    rng = random.Random(7)
+    docs = []
+    for i in range(0, 400, 2):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(82, 152))]
+        docs += [(i, " ".join(text)), (i + 1, " ".join(text[: 2 + math.ceil(0.8 * (len(text) - 2))]))]
+    reps = near_duplicates.sketches(spark.createDataFrame(docs, "id long, text string"), 3, 64)
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 400, 2)], "a long, b long")
+    got = {r.a: r.estimate for r in near_duplicates._estimated(pairs, reps, 0.01, 64).collect()}
+    sets = [shingle_set(t, 3) for _, t in docs]
+    for i in range(0, 400, 2):
+        union = np.union1d(sets[i], sets[i + 1])[:64]
+        assert got[i] == np.isin(union, np.intersect1d(sets[i], sets[i + 1])).mean()
+
+
 def test_fingerprints(spark, texts):
     plain = list({i: t for i, t in texts if i is not None}.items())
     rows = [(i, t, u) for (i, t), (_, u) in zip(plain, plain[1:] + plain[:1])] + [(99, plain[5][1], plain[7][1])]
