@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from linkrank.llm import decontamination, line_dedup, near_duplicates, quality, queries
 from linkrank.llm.tables import read_documents, saved
 
-#: A document with a larger share of repeated lines is a copy as a whole.
-COPY_SHARE = 0.5
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
@@ -25,10 +22,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that stand earlier in the corpus out of texts, and update ``n_chars``.
 
-    A document most of whose lines are repeated is a copy of another one. It stays
-    whole, and the next stage decides which copy to keep.
+    Lines that a document has from a near copy of itself stay, so that the next
+    stage still finds the copies alike and decides which one to keep.
     """
-    cut = line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs), copy_share=COPY_SHARE)
+    groups = saved(near_duplicates.near_duplicates(docs).select("id", "component_id"), "near-copies")
+    repeats = saved(line_dedup.repeated_lines(docs).where("not kept"), "repeated-lines")
+    sources = repeats.where("id <> first_id").select("id", "first_id").distinct()
+    copied = sources.join(groups, "id").join(groups.withColumnRenamed("id", "first_id"), ["first_id", "component_id"])
+    cut = line_dedup.without_repeats(docs, repeats.join(copied.select("id", "first_id"), ["id", "first_id"], "left_anti"))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -200,13 +200,8 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         (F.struct("id", "line_no") == F.col("first")).alias("kept"))
 
 
-def without_repeats(docs: DataFrame, repeats: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                    copy_share: float = 0.5) -> DataFrame:
-    """``docs`` with its columns, its texts without the lines that ``repeats`` does not keep.
-
-    A text that would lose more than ``copy_share`` of its characters is a copy of
-    another as a whole and stays as it is.
-    """
+def without_repeats(docs: DataFrame, repeats: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with its columns, its texts without the lines that ``repeats`` does not keep."""
     place = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,9 +210,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, *, id_col: str = "doc_i
             for i, numbers in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 if numbers and texts[i]:
                     gone = set(numbers)
-                    rest = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in gone)
-                    if len(rest) >= (1 - copy_share) * len(texts[i]):
-                        texts[i] = rest
+                    texts[i] = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in gone)
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkrank.llm import (
     decontamination,
     fingerprints,
@@ -220,6 +221,20 @@ def test_repeated_lines(spark):
     assert line_dedup.repeated_lines(df.limit(0)).count() == 0
 
 
+def test_pipeline_cuts_texts_made_of_boilerplate(spark):
+    """Only lines from a near copy stay; a text whose other lines come from several documents loses them."""
+    def line(name):
+        return " ".join(f"{name}{n}" for n in range(12))
+
+    docs = [(1, "\n".join(map(line, "abc"))), (2, "\n".join(map(line, "def"))), (4, "\n".join(map(line, "adg"))),
+            (5, "\n".join(map(line, "ahijklmn"))), (6, "\n".join(map(line, "ahijklmn")) + " more"), (7, None)]
+    cut = corpus_pipeline.drop_repeated_lines(spark, table(spark, docs).withColumn("n_chars", F.lit(0).cast("long")), "")
+    after = {r.doc_id: r.text for r in cut.collect()}
+    rest = "\n".join(map(line, "hijklmn"))
+    assert after == {1: docs[0][1], 2: docs[1][1], 4: line("g"), 5: rest, 6: rest + " more", 7: None}
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()) == [1, 2, 4, 5, 7]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
