@@ -20,6 +20,7 @@ from linkrank.llm import (
     personal_data,
     quality,
     shared_passages,
+    top_products,
 )
 from linkrank.llm.tables import read_documents, saved
 
@@ -140,3 +141,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, as whole numbers."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    vectors = table.select(F.col("vec_id").alias("id"), top_products.scaled(F.col("embedding")).alias("vector"))
+    return top_products.top_products(vectors, vectors.where("id % 100 = 0"), k=10)
