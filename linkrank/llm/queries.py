@@ -19,6 +19,7 @@ from linkrank.llm import (
     paragraph_dedup,
     personal_data,
     quality,
+    ranked_search,
     shared_passages,
     top_products,
 )
@@ -148,3 +149,10 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     vectors = table.select(F.col("vec_id").alias("id"), top_products.scaled(F.col("embedding")).alias("vector"))
     return top_products.top_products(vectors, vectors.where("id % 100 = 0"), k=10)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet").select(F.col("item_id").alias("id"), "text")
+    docs = read_documents(spark, tables_dir).select(F.col("doc_id").alias("id"), "text")
+    return ranked_search.top_documents(docs, items, k=50).withColumnRenamed("id", "item_id")
