@@ -36,6 +36,30 @@ def url_host(url: Column | str) -> Column:
     return F.when(host != "", ascii_lower(host))
 
 
+def _pieces(text: Column, pattern: str, change) -> Column:
+    """``text`` cut into the matches of ``pattern``, which cover all of it, with each one changed."""
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), change), "")
+
+
+def merged_url(url: Column | str) -> Column:
+    """One spelling for URLs that differ only in ways that never matter.
+
+    The fragment goes, scheme and host are in lower case (ASCII letters) with a
+    '/' after them, non-ASCII characters become the %XX of their UTF-8 bytes, and
+    the digits of every %XX are upper-case. A merged URL stays as it is.
+    """
+    whole = F.regexp_extract(_col(url), "(?s)^[^#]*", 0)
+    site = F.regexp_extract(whole, "(?s)^(?:(?!://).)*://[^/?]+", 0)
+    rest = F.substring(whole, F.length(site) + 1, F.length(whole))
+    merged = F.when(site == "", whole).otherwise(
+        F.concat(ascii_lower(site), F.when(rest.startswith("/"), "").otherwise("/"), rest))
+    encoded = _pieces(merged, r"[\x00-\x7F]+|[^\x00-\x7F]+", lambda p: F.when(
+        p.rlike(r"^[\x00-\x7F]"), p).otherwise(F.regexp_replace(F.hex(p), "(..)", "%$1")))
+    merged = F.when(merged.rlike(r"[^\x00-\x7F]"), encoded).otherwise(merged)
+    upper = _pieces(merged, "%[0-9A-Fa-f]{2}|[^%]+|%", lambda p: F.when(p.rlike("^%.."), F.upper(p)).otherwise(p))
+    return F.when(merged.contains("%"), upper).otherwise(merged)
+
+
 def crawl_day(file: Column | str) -> Column:
     """The crawl day written as 'day=YYYY-MM-DD' in a file name, as a DATE;
     null if there is none or it is no date of the calendar."""

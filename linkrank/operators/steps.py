@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.session import is_complete_table, list_subfolders, remove_own_folder
+from linkrank.session import is_complete_table, list_subfolders, new_run_folder, remove_own_folder
 
 
 class StepStore:
@@ -89,3 +89,10 @@ class StepStore:
         if path in self._written:
             remove_own_folder(self.spark, path)
             self._written.remove(path)
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back, so that its plan starts anew."""
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import ranking
+from linkrank.operators.search_index import WORD
 from linkrank.plans.url_profiles import host_edges
 from linkrank.session import new_run_folder
-from linkrank.sources.tables import read_table, url_edges
-
-PAGE_COPIES = "page_copies"
-#: A word: letters, combining marks and decimal digits.
-WORD = r"[\p{L}\p{M}\p{Nd}]+"
+from linkrank.sources.tables import PAGE_COPIES, read_table, url_edges
 
 
 def anchor_links(copies: DataFrame) -> DataFrame:

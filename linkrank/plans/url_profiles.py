@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import report_line, url_host
+from linkrank.functions.text import merged_url, report_line, url_host
 from linkrank.operators import graph, ranking
 from linkrank.session import new_run_folder, require_absent
 from linkrank.sources import url_lines as url_src
@@ -181,6 +181,24 @@ def url_ranks(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFram
     return ranking.rank(url_edges(spark, tables_dir), steps, rule=ranking.PRUNE)
 
 
+def merge_spellings(edges: DataFrame, steps: int = 10) -> DataFrame:
+    """``url, spellings, rank`` of every merged form of the URLs in ``edges (src, dst)``.
+
+    ``spellings`` counts the URLs as written that share the form. Ranks follow the
+    prune rule over merged forms; a form that the rule no longer ranks has none.
+    """
+    written = edges.select(F.explode(F.array("src", "dst")).alias("written")).distinct()
+    forms = written.groupBy(merged_url("written").alias("url")).agg(F.count(F.lit(1)).alias("spellings"))
+    links = edges.select("src", "dst").distinct().select(merged_url("src").alias("src"), merged_url("dst").alias("dst"))
+    ranks = ranking.rank(links, steps, rule=ranking.PRUNE)
+    return forms.join(ranks.withColumnRenamed("id", "url"), "url", "left").select("url", "spellings", "rank")
+
+
+def merge_url_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs with their duplicate spellings merged, and the rank of each merged page."""
+    return merge_spellings(url_edges(spark, tables_dir))
+
+
 def rank_by_host(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
     """Per host: ranked URLs, their rank total and the largest rank."""
     ranks = url_ranks(spark, tables_dir, steps).withColumn("host", url_host("id"))
