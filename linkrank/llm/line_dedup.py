@@ -76,24 +76,53 @@ def within(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``id, line_no, node, line`` of every line with a visible character; ``line`` has its outer blanks cut."""
+def _lines(text: str | None) -> Iterator[tuple[int, str]]:
+    """Number and content of every line with a visible character, its outer blanks cut."""
+    return ((i, line) for i, raw in enumerate((text or "").split("\n")) if (line := raw.strip()))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _node(line: str) -> int:
+    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace"))
+
+
+def _signed(numbers: list[int]) -> pa.Array:
+    return pa.array(np.array(numbers, np.uint64).view(np.int64))
+
+
+def line_places(docs: DataFrame) -> DataFrame:
+    """``id, line_no, node`` of every line with a visible character; equal lines have the same ``node``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, numbers, nodes, lines = [], [], [], []
+            ids, numbers, nodes = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for i, line in enumerate((text or "").split("\n")):
-                    if line := line.strip():
-                        ids.append(doc)
-                        numbers.append(i)
-                        nodes.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")))
-                        lines.append(line)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                 pa.array(lines, pa.string())], ["id", "line_no", "node", "line"])
+                for i, line in _lines(text):
+                    ids.append(doc)
+                    numbers.append(i)
+                    nodes.append(_node(line))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), _signed(nodes)],
+                                             ["id", "line_no", "node"])
 
-    return docs.mapInArrow(cut, "id long, line_no long, node long, line string")
+    return docs.select("id", "text").mapInArrow(place, "id long, line_no long, node long")
+
+
+def _distinct_lines(batches: Iterator[pa.RecordBatch], at_once: int = 500) -> Iterator[list[tuple[int, str]]]:
+    """``node, line`` in groups of bounded size. A line that many documents share is given once per batch, not once per copy."""
+    for batch in slices(batches):
+        lines = {line for text in batch.column(0).to_pylist() for _, line in _lines(text)}
+        nodes = [(_node(line), line) for line in sorted(lines)]
+        for start in range(0, len(nodes), at_once):
+            yield nodes[start : start + at_once]
+
+
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """``node, line`` of all lines, most repeats left out."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _distinct_lines(batches):
+            yield pa.RecordBatch.from_arrays([_signed([n for n, _ in group]), pa.array([t for _, t in group], pa.string())], ["node", "line"])
+
+    return docs.select("text").mapInArrow(write, "node long, line string")
 
 
 def _keys(line: str) -> Iterator[tuple[int, bool]]:
@@ -117,21 +146,20 @@ def _keys(line: str) -> Iterator[tuple[int, bool]]:
                 yield key(most, partner, part, line[start : start + size]), False
 
 
-def _entries(lines: DataFrame) -> DataFrame:
+def _entries(docs: DataFrame) -> DataFrame:
     """``key, node, indexed`` for the lines that may have a partner with edits."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for group in _distinct_lines(batches):
             keys, owners, indexed = [], [], []
-            for node, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for node, line in group:
                 found = list(_keys(line))
                 keys += [k for k, _ in found]
                 indexed += [i for _, i in found]
                 owners += [node] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(owners, pa.int64()),
-                                              pa.array(indexed, pa.bool_())], ["key", "node", "indexed"])
+            yield pa.RecordBatch.from_arrays([_signed(keys), _signed(owners), pa.array(indexed, pa.bool_())], ["key", "node", "indexed"])
 
-    return lines.mapInArrow(list_keys, "key long, node long, indexed boolean")
+    return docs.select("text").mapInArrow(list_keys, "key long, node long, indexed boolean")
 
 
 def _profiled(lines: DataFrame) -> DataFrame:
@@ -162,7 +190,7 @@ def _linked(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "s", "t").mapInArrow(compare, "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", groups: DataFrame | None = None) -> DataFrame:
     """``id, line_no, cluster, copies, first_id, kept`` of every line that occurs more than once.
 
     Lines are compared without outer blanks. They repeat each other when they
@@ -170,16 +198,21 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     Only the first occurrence, by id and line number, is ``kept``. Blank lines
     and null texts are ignored. Repeated rows of a document count as copies.
     Rows without an id are left out.
+
+    ``groups (id, component_id)`` may name documents of which only the one with
+    ``id = component_id`` will stay. Then a line's first occurrence is sought among
+    documents that stay, so it is not lost with a dropped one. The other documents
+    of a group keep the lines that theirs keeps, and so remain alike.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    places = saved(lines_of(docs).select("id", "line_no", "node"), "lines")
-    entries = _entries(lines_of(docs).select("node", "line"))
+    places = saved(line_places(docs), "lines")
+    entries = _entries(docs)
     # One row per key and line; a copy of a line adds nothing.
     entries = saved(entries.groupBy("key", "node").agg(F.bool_or("indexed").alias("indexed"),
                                                        F.bool_or(~F.col("indexed")).alias("probes")), "line-keys")
     met = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("indexed").alias("i")).where("n > 1 and i > 0")
     met = saved(entries.join(met.select("key"), "key"), "line-meetings")
-    texts = saved(_profiled(lines_of(docs).select("node", "line").join(met.select("node").distinct().hint("shuffle_hash"),
+    texts = saved(_profiled(_line_texts(docs).join(met.select("node").distinct().hint("shuffle_hash"),
                                                                        "node", "left_semi").dropDuplicates(["node"])), "line-texts")
     met = met.join(texts.select("node", "letters", "pairs"), "node")
     # One edit changes the parity of at most two letter counts and four letter-pair counts.
@@ -193,11 +226,15 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                     .join(texts.select(F.col("node").alias("b"), F.col("line").alias("t")), "b"))
     clusters = connected_components(links).withColumnsRenamed({"id": "node", "component_id": "cluster"})
     placed = saved(places.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")), "clustered-lines")
-    groups = placed.groupBy("cluster").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "line_no")).alias("first")).where("copies > 1")
-    return join_spread(placed, groups, "cluster").select(
-        "id", "line_no", "cluster", "copies", F.col("first.id").alias("first_id"),
-        (F.struct("id", "line_no") == F.col("first")).alias("kept"))
+    own = placed.withColumn("owner", F.col("id"))
+    if groups is not None:
+        owners = groups.select("id", F.col("component_id").alias("owner"))
+        own = placed.join(owners, "id", "left").withColumn("owner", F.coalesce("owner", "id"))
+    place = F.struct((F.col("id") != F.col("owner")).alias("goes"), "id", "line_no", "owner")
+    firsts = own.groupBy("cluster").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    stays = F.when(F.col("id") == F.col("owner"), place == F.col("first")).otherwise(F.col("first.owner") == F.col("owner"))
+    return join_spread(own, firsts, "cluster").select(
+        "id", "line_no", "cluster", "copies", F.col("first.id").alias("first_id"), stays.alias("kept"))
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -143,18 +143,16 @@ def score_documents(docs: DataFrame, machine: FactorisationMachine, *, id_col: s
 def keep_good(docs: DataFrame, machine: FactorisationMachine, threshold: float, *, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns.
 
-    The rows pass through the scoring task, so no join is needed and repeated
-    or missing ids do not matter.
+    Only the texts go through Python, which answers yes or no for each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
-    place = docs.columns.index(text_col)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            good = [shared.value.score(*features(text)) >= threshold for text in batch.column(place).to_pylist()]
-            yield batch.filter(pa.array(good, pa.bool_()))
+    @F.arrow_udf("boolean")
+    def good(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array([shared.value.score(*features(text.as_py())) >= threshold for text in batch], pa.bool_())
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.where(good(F.col(text_col)))
 
 
 def fold_of(id_column: Column, folds: int) -> Column:
