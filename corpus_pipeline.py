@@ -20,17 +20,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that stand earlier in the corpus out of texts, and update ``n_chars``.
+    """Cut lines that stand elsewhere in the corpus out of texts, and update ``n_chars``.
 
-    Lines that a document has from a near copy of itself stay, so that the next
-    stage still finds the copies alike and decides which one to keep.
+    Of near copies only one will stay after the next stage. A repeated line is kept
+    in the first document that stays, so no line is lost with a copy, and copies
+    keep the same lines as the one that stays, so the next stage still finds them.
     """
     groups = saved(near_duplicates.near_duplicates(docs).select("id", "component_id"), "near-copies")
-    repeats = saved(line_dedup.repeated_lines(docs).where("not kept"), "repeated-lines")
-    sources = repeats.where("id <> first_id").select("id", "first_id").distinct()
-    copied = sources.join(groups, "id").join(groups.withColumnRenamed("id", "first_id"), ["first_id", "component_id"])
-    cut = line_dedup.without_repeats(docs, repeats.join(copied.select("id", "first_id"), ["id", "first_id"], "left_anti"))
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    repeats = saved(line_dedup.repeated_lines(docs, groups=groups).where("not kept"), "repeated-lines")
+    return line_dedup.without_repeats(docs, repeats).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
