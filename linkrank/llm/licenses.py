@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.tables import saved
 
-#: License label, keyword, name in normalised words, and short identifier.
+#: License label, a word that its name always has, the name in normalised words, and the short identifier.
 LICENSES = [
     ("agpl", "affero", r"gnu affero general public licen[sc]e", r"agpl"),
     ("apache", "apache", r"apache (?:software )?licen[sc]e", r"apache"),
     ("artistic", "artistic", r"artistic licen[sc]e", r"artistic"),
-    ("beerware", "beer", r"beer ?ware licen[sc]e", r"beerware"),
+    ("beerware", "beerware", r"beerware licen[sc]e", r"beerware"),
     ("boost", "boost", r"boost software licen[sc]e", r"bsl"),
     ("bsd", "bsd", r"(?:(?:two|three|four|[0234]) clause )?bsd (?:[0234] clause )?licen[sc]e", r"bsd(?: [0234] clause)?"),
-    ("cc-by", "cc", r"(?:creative commons attribution(?: licen[sc]e)?|cc by)(?! (?:nc|nd|sa|non|no|share)\b)", r"cc by"),
+    ("cc-by", "cc", r"cc by(?! (?:nc|nd|sa)\b)", r"cc by"),
     ("cc-by-nc", "nc", r"cc by nc(?! (?:nd|sa)\b)", r"cc by nc"),
     ("cc-by-nc-nd", "nd", r"cc by nc nd", r"cc by nc nd"),
     ("cc-by-nc-sa", "sa", r"cc by nc sa", r"cc by nc sa"),
     ("cc-by-nd", "nd", r"cc by nd", r"cc by nd"),
     ("cc-by-sa", "sa", r"cc by sa", r"cc by sa"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?", r"cc0"),
-    ("cddl", "cddl", r"(?:common development and distribution licen[sc]e|cddl)", r"cddl"),
+    ("cddl", "cddl", r"cddl", r"cddl"),
     ("cecill", "cecill", r"cecill(?: [abc])?(?: licen[sc]e)?", r"cecill"),
     ("cpl", "common", r"common public licen[sc]e", r"cpl"),
     ("ecl", "educational", r"educational community licen[sc]e", r"ecl"),
@@ -46,7 +46,7 @@ LICENSES = [
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e", r"ms pl"),
     ("ms-rl", "microsoft", r"microsoft reciprocal licen[sc]e", r"ms rl"),
     ("ncsa", "illinois", r"university of illinois (?:ncsa )?open source licen[sc]e", r"ncsa"),
-    ("odbl", "database", r"open data(?: commons open)? ?(?:database|base) licen[sc]e", r"odbl"),
+    ("odbl", "database", r"open (?:data commons open )?database licen[sc]e", r"odbl"),
     ("ofl", "font", r"(?:sil )?open font licen[sc]e", r"ofl"),
     ("openssl", "openssl", r"openssl licen[sc]e", r"openssl"),
     ("osl", "open", r"open software licen[sc]e", r"osl"),
@@ -65,6 +65,46 @@ LICENSES = [
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e", r"zlib"),
 ]
 
+#: More names of these licenses: label, a word that the name always has, and the name.
+SPELLED_OUT = [
+    ("beerware", "beer", r"beer ware licen[sc]e"),
+    ("cc-by", "attribution", r"creative commons attribution(?! (?:non ?commercial|share ?alike|no ?deriv))"),
+    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial(?! (?:share ?alike|no ?deriv))"),
+    ("cc-by-nc-nd", "attribution", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-nc-sa", "attribution", r"creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike"),
+    ("cc0", "zero", r"creative commons zero"),
+    ("cddl", "development", r"common development and distribution licen[sc]e"),
+]
+
+#: Sentences that only the text of a license, or its usual notice, has: label, a word of it, and the sentence.
+TEXTS = [
+    ("agpl", "affero", r"under the terms of the gnu affero general public licen[sc]e as published by"),
+    ("apache", "compliance", r"you may not use this file except in compliance with the licen[sc]e"),
+    ("artistic", "artistic", r"the intent of this document is to state the conditions under which a package may be copied such that the copyright holder maintains some semblance of artistic control"),
+    ("beerware", "beer", r"if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+    ("boost", "accompanying", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("cc0", "waived", r"has waived all copyright and related or neighboring rights to"),
+    ("epl", "accompanying", r"the accompanying program is provided under the terms of this eclipse public licen[sc]e"),
+    ("gpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e"),
+    ("gpl", "everyone", r"everyone is permitted to copy and distribute verbatim copies of this licen[sc]e document but changing it is not allowed"),
+    ("isc", "fee", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu lesser general public licen[sc]e"),
+    ("mit", "charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "substantial", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mpl", "mozilla", r"this source code form is subject to the terms of the mozilla public licen[sc]e"),
+    ("ofl", "font", r"this font software is licen[sc]ed under the sil open font licen[sc]e"),
+    ("postgresql", "agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "want", r"you just do what the fuck you want to"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+]
+
 _VERSION = r"(?: v(?:ersion)? ?[0-9]+(?: [0-9]+)*| [0-9](?: [0-9]+)*)?(?: or(?: \w+ \w+ \w+)? later)?"
 
 #: Priority, confidence and form of a statement; {name} and {tag} stand for a license's own words.
@@ -80,25 +120,33 @@ FORMS = [
 #: Statements that name no license.
 GENERAL = [
     ("all-rights-reserved", "rights", 1, 0.5, r"all rights reserved"),
-    ("other", "license", 0, 0.4, r"(?:licensed|released) under"),
     ("other", "licensed", 0, 0.4, r"licensed under"),
+    ("other", "licenced", 0, 0.4, r"licenced under"),
+    ("other", "released", 0, 0.4, r"released under (?:[^ ]+ ){1,5}licen[sc]e"),
 ]
 
+#: Every statement has one of these; most documents end here.
+GATE = (r"(?i)licen[sc]e|spdx|creative[^a-z0-9]+commons|cc[^a-z0-9]+by|cc0|cddl|cecill|wtfpl|public[^a-z0-9]+domain|rights[^a-z0-9]+reserved"
+        r"|(?:licensed|released|distributed|published|available|provided)[^a-z0-9]+under|hereby[^a-z0-9]+granted|permission[^a-z0-9]+notice"
+        r"|binary[^a-z0-9]+forms|copyright[^a-z0-9]+notice|written[^a-z0-9]+permission|waived[^a-z0-9]+all|me[^a-z0-9]+a[^a-z0-9]+beer"
+        r"|artistic[^a-z0-9]+control|fuck[^a-z0-9]+you[^a-z0-9]+want|be[^a-z0-9]+misrepresented|(?:subject|governed|covered|permitted)[^a-z0-9]+(?:to|by)[^a-z0-9]+the")
+
 #: Phrases that are always counted, wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def signature_rules() -> list[tuple[str, str, int, float, str]]:
-    """``label, keyword, priority, confidence, pattern`` of every rule: each license in each form."""
-    rules = [
-        (label, keyword, priority, sure, form.format(name=name, tag=tag))
-        for label, keyword, name, tag in LICENSES
-        for priority, sure, form in FORMS
-    ]
-    # An identifier may stand where the license's keyword does not.
-    rules += [(label, tag.split(" ")[0].split("(")[0], priority, sure, form.format(name=name, tag=tag))
-              for label, keyword, name, tag in LICENSES for priority, sure, form in FORMS
-              if "{tag}" in form and tag.split(" ")[0].split("(")[0] != keyword]
+    """``label, keyword, priority, confidence, pattern`` of every rule.
+
+    Each license's names and its identifier fill the forms that they belong in. All
+    texts that a rule matches have its keyword among their words.
+    """
+    names = [(label, keyword, name) for label, keyword, name, _ in LICENSES] + SPELLED_OUT
+    rules = [(label, keyword, priority, sure, form.format(name=name, tag=""))
+             for label, keyword, name in names for priority, sure, form in FORMS if "{name}" in form]
+    rules += [(label, tag.split(" ")[0].split("(")[0], priority, sure, form.format(name="", tag=tag))
+              for label, _, _, tag in LICENSES for priority, sure, form in FORMS if "{tag}" in form]
+    rules += [(label, keyword, 3, 0.95, text) for label, keyword, text in TEXTS]
     return sorted(set(rules + GENERAL))
 
 
@@ -145,14 +193,12 @@ def license_statements(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     text = F.col(text_col)
-    # Every statement has one of these; most documents end here.
-    gate = r"(?i)licen[sc]e|spdx|cc[^a-z0-9]+by|cc0|cddl|cecill|wtfpl|public[^a-z0-9]+domain|rights[^a-z0-9]+reserved|(?:licensed|released|distributed|published|available|provided)[^a-z0-9]+under"
     normal = F.trim(F.regexp_replace(F.translate(text, upper, lower), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     counted = saved(
         docs.select(
             F.col(id_col).cast("long").alias("id"),
             F.coalesce(F.regexp_count(text, F.lit(word)), F.lit(0)).cast("long").alias("n_words"),
-            F.when(text.rlike(gate), normal).alias("words"),
+            F.when(text.rlike(GATE), normal).alias("words"),
         ),
         "license-texts",
     )

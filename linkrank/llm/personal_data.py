@@ -8,9 +8,10 @@ together by dynamic programming, with segments of at most ``LONGEST`` tokens.
 It adds what the patterns miss, such as national phone numbers, written-out
 addresses and passwords, and never removes a pattern's span.
 
-Tokens are separated by white space. Only tokens with a digit, an at sign or an
-equals sign can start or hold an entity, so the model reads the text around
-those and the cost of a text is one pass of a regular expression.
+Tokens are separated by white space. The model reads the text around tokens with
+a digit, an at sign or an equals sign, and around a written-out "at" ("ann (at)
+example.org", "ann at example dot org"). Entities begin and end there, so a text
+costs one search for these signs, also when it has no white space.
 """
 
 from __future__ import annotations
@@ -38,7 +39,12 @@ _EMAIL_START = re.compile(f"(?<![A-Za-z0-9._%+-]){_LOCAL}@{_DOMAIN}")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TRIGGER = re.compile(r"\S*[0-9@=]\S*")
+_SIGN = re.compile(r"[0-9@=]")
+#: "at" in brackets, or before a name with a written-out dot, and the name that follows.
+_WRITTEN_AT = re.compile(r"(?i)[\[({]at[\])}]\s{0,3}\S{1,80}(?:\s[\[({]?dot[\])}]?\s\S{1,80})?|(?<=\s)at\s\S{1,80}\s[\[({]?dot[\])}]?\s\S{1,80}")
+#: A whole address in such a form.
+_DISGUISED = re.compile(r"(?i)[\w.%+-]+\s?(?:[\[({]at[\])}]|(?<=\s)at(?=\s))\s?[\w-]+(?:(?:\.|\s[\[({]?dot[\])}]?\s)[\w-]+)+")
+_BLANK = re.compile(r"\s")
 _TOKEN = re.compile(r"\S+")
 _EDGE = "\"'<>,;:!?.*[]{}"
 _WORDS_BEFORE = {"password": 0, "passwd": 0, "pwd": 0, "token": 0, "secret": 0, "api_key": 0, "apikey": 0, "key": 0,
@@ -69,7 +75,7 @@ def _emails(text: str) -> Iterator[re.Match]:
 def pattern_spans(text: str) -> list[Span]:
     """``kind, start, end`` of every fixed pattern, leftmost and without overlap per kind."""
     spans = [("email", *m.span()) for m in _emails(text)] if "@" in text else []
-    if _TRIGGER.search(text):
+    if _SIGN.search(text):
         spans += [("ip", *m.span()) for m in _IP.finditer(text)
                   if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
         spans += [("card", *m.span()) for m in _CARD.finditer(text)
@@ -87,23 +93,56 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def windows(text: str, around: int = 2) -> Iterator[list[tuple[int, int]]]:
-    """Offsets of the tokens near each trigger; windows that touch are one."""
+def _last_token(text: str, low: int, at: int) -> int:
+    """Where the token starts that ends right before ``at``, not before ``low``."""
+    piece = text[low:at]
+    return at if not piece or piece[-1].isspace() else at - len(piece.rsplit(None, 1)[-1])
+
+
+def _marked(text: str) -> Iterator[tuple[int, int]]:
+    """Ranges of whole tokens in which entities may begin and end, in order and apart."""
+    at = 0
+    written_out = _WRITTEN_AT.search(text) if "at" in text or "AT" in text or "At" in text else None
+    sign = _SIGN.search(text)
+    while sign or written_out:
+        first = min((m for m in (sign, written_out) if m), key=lambda m: m.start())
+        start = _last_token(text, at, first.start())
+        if first is written_out and start == first.start():
+            # The name stands before the blank.
+            start = _last_token(text, at, at + len(text[at:start].rstrip()))
+        blank = _BLANK.search(text, first.end())
+        end = blank.start() if blank else len(text)
+        yield start, end
+        at = end
+        sign = _SIGN.search(text, at) if sign and sign.start() < at else sign
+        written_out = _WRITTEN_AT.search(text, at) if written_out and written_out.start() < at else written_out
+
+
+def windows(text: str, around: int = 2) -> Iterator[tuple[list[tuple[int, int]], list[bool]]]:
+    """Offsets of the tokens in and before each marked range, and whether an entity may begin or end there.
+
+    Windows that touch are one, however long.
+    """
     held: list[tuple[int, int]] = []
+    able: list[bool] = []
     last = 0
-    for found in _TRIGGER.finditer(text):
-        left = text[max(last, found.start() - 80) : found.start()]
-        before = [(m.start() + found.start() - len(left), m.end() + found.start() - len(left)) for m in _TOKEN.finditer(left)]
+    for start, end in _marked(text):
+        low = max(last, start - 80)
+        before = [(m.start() + low, m.end() + low) for m in _TOKEN.finditer(text[low:start])]
         before = [t for t in before[-around:] if t[0] == 0 or text[t[0] - 1].isspace()]
-        next_start = before[0][0] if before else found.start()
-        if held and (text[held[-1][1] : next_start].strip() or len(held) >= 60):
-            yield held
-            held = []
-        held += [t for t in before if not held or t[0] >= held[-1][1]]
-        held.append(found.span())
-        last = found.end()
+        next_start = before[0][0] if before else start
+        if held and text[held[-1][1] : next_start].strip():
+            yield held, able
+            held, able = [], []
+        for token in before:
+            held.append(token)
+            able.append(text[token[0] : token[1]].strip(_EDGE).lower() in _WORDS_BEFORE)
+        for m in _TOKEN.finditer(text, start, end):
+            held.append(m.span())
+            able.append(True)
+        last = end
     if held:
-        yield held
+        yield held, able
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -136,42 +175,46 @@ def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> l
     value = re.split(r"[=:]\s*", span)[-1].strip(_EDGE)
     tests = {
         "at": "@" in span, "at_dot": bool(_EMAIL.fullmatch(span)),
-        "written_at": bool(re.search(r"[\[(]at[\])]|\sat\s.*\sdot\s", span, re.I)), "plus": span.startswith("+"),
+        "written_at": bool(_DISGUISED.fullmatch(span)), "plus": span.startswith("+"),
         "brackets": "(" in span, "dots3": span.count(".") == 3, "octets": bool(_IP.fullmatch(span)),
         "luhn": 12 <= len(digits) <= 19 and luhn(digits), "equals": "=" in span, "equals_long": "=" in span and len(value) >= 8,
         "hex": len(value) >= 12 and bool(re.fullmatch(r"[0-9a-fA-F]+", value)),
         "letters_digits": len(value) >= 8 and value.isalnum() and not value.isalpha() and not value.isdigit(),
         "only_separators": not letters and bool(digits), "letters": letters > 0, "dash": "-" in span,
-        "inner_trigger_missing": any(not _TRIGGER.fullmatch(text[a:b]) for a, b in tokens[i:j]),
+        "inner_trigger_missing": any(not _SIGN.search(text, a, b) for a, b in tokens[i:j]),
     }
     return [names[n] for n in on + [n for n, holds in tests.items() if holds]]
 
 
-def _scores(text: str, tokens: list[tuple[int, int]], weights: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, list[int]]]:
-    """Score per type of every segment that begins and ends at a trigger or a credential's name."""
-    able = [bool(_TRIGGER.fullmatch(text[a:b])) or text[a:b].strip(_EDGE).lower() in _WORDS_BEFORE for a, b in tokens]
-    out = {}
+def _scores(text: str, tokens: list[tuple[int, int]], able: list[bool], weights: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, list[int]]]:
+    """``i, j``, the score per type, and the features of every segment that may be an entity, in order of ``i``."""
     for i in range(len(tokens)):
-        for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
-            if able[i] and able[j - 1]:
+        for j in range(i + 1, min(len(tokens), i + LONGEST) + 1) if able[i] else ():
+            if able[j - 1]:
                 on = span_features(text, tokens, i, j)
-                out[i, j] = (weights[:, on].sum(axis=1), on)
-    return out
+                yield i, j, weights[:, on].sum(axis=1), on
 
 
 def decode(text: str, weights: np.ndarray) -> list[Span]:
     """The best segmentation's entities over the whole text."""
     found = []
-    for tokens in windows(text):
-        scores = _scores(text, tokens, weights)
-        best, back = [0.0] * (len(tokens) + 1), [None] * (len(tokens) + 1)
-        for j in range(1, len(tokens) + 1):
-            best[j] = best[j - 1]
-            for i in range(max(0, j - LONGEST), j):
-                if (i, j) in scores:
-                    kind = int(scores[i, j][0].argmax())
-                    if (total := best[i] + float(scores[i, j][0][kind])) > best[j]:
-                        best[j], back[j] = total, (i, kind)
+    for tokens, able in windows(text):
+        # best[j] is the highest score of the tokens before j, and back[j] the segment that ends there.
+        best, back = [0.0] + [-np.inf] * len(tokens), [None] * (len(tokens) + 1)
+        done = 0
+
+        def skip_to(i: int) -> None:
+            for k in range(done, i):
+                if best[k] >= best[k + 1]:
+                    best[k + 1], back[k + 1] = best[k], None
+
+        for i, j, score, _ in _scores(text, tokens, able, weights):
+            skip_to(i)
+            done = i
+            kind = int(score.argmax())
+            if (total := best[i] + float(score[kind])) > best[j]:
+                best[j], back[j] = total, (i, kind)
+        skip_to(len(tokens))
         j = len(tokens)
         while j:
             if back[j] is None:
@@ -195,8 +238,8 @@ def train(texts: list[tuple[str, list[Span]]], *, passes: int = 12, rate: float
     for _ in range(passes):
         for text, gold in texts:
             wanted = {(s, e): TYPES.index(k) for k, s, e in gold}
-            for tokens in windows(text):
-                scores = _scores(text, tokens, weights)
+            for tokens, able in windows(text):
+                scores = {(i, j): (score, on) for i, j, score, on in _scores(text, tokens, able, weights)}
                 n = len(tokens)
                 ahead, behind = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
                 ahead[0] = behind[n] = 0
@@ -221,8 +264,16 @@ PLAIN_NUMBERS = [
     "version 2.0 and 300 items in 2024", "it costs 45.99 on page 12", "see section 3.1.2 of the report",
     "at 10:45 the 3 trains left for 17 towns", "x = 5 and y = 12 hold for n=100", "about 1,250,000 people in 1998-2004",
     "released in 12.5.2021 with 64 GB", "license version 3 or 2.0", "lines 100 200 300 400 of 5000", "@ 5 each, 20% off",
+    "look (at) this and that", "we met at noon dot dot dot", "it stops [at] every station", "she was at home dot on time",
+]
+#: Personal data made up for training, so that the model knows the common forms where a sample has few.
+EXAMPLES = [
+    "write to ann@example.org today", "mail: jo.doe@mail.example.com", "contact kim_lee@example.net for more", "lee@example.com",
+    "or ask max@site.example about it", "eva@example.org and tom@example.org know", "reach sam@example.net or the office",
+    "call +49 30 1234567 now", "phone: +1 555 123 4567", "tel +44 20 79460000 or later", "password: correct-horse-7", "token = a8Zk20fLqP31xY",
 ]
 
+
 #: Credentials: a name, a sign and a value of eight characters or more.
 _SECRET = re.compile(r"""(?i)\b(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*["']?[^\s"']{8,}""")
 
@@ -237,10 +288,13 @@ def silver_spans(text: str) -> list[Span]:
 
 def variants(text: str, spans: list[Span]) -> list[tuple[str, list[Span]]]:
     """The text, and copies in which addresses and phone numbers are written the way people disguise or shorten them."""
-    out = [(text, spans)]
-    for kind, start, end in spans:
+    out, done = [(text, spans)], []
+    for kind, start, end in [*spans, *[s for s in spans if s[0] == "email" and text.count(".", s[1], s[2]) == 1]]:
         span = text[start:end]
-        changed = {"email": span.replace("@", " (at) "), "phone": re.sub(r"^\+[0-9]+[ -]?", "", span),
+        # An address with a single dot is disguised in two ways.
+        spelled = any(kind == k and start == s for k, s in done)
+        done.append((kind, start))
+        changed = {"email": span.replace("@", " at ").replace(".", " dot ") if spelled else span.replace("@", " (at) "), "phone": re.sub(r"^\+[0-9]+[ -]?", "", span),
                    "card": " ".join(span[i : i + 4] for i in range(0, len(span), 4)) if span.isdigit() else span}.get(kind, span)
         if changed != span:
             left = text[max(0, start - 60) : start].split(" ", 1)[-1]
@@ -261,7 +315,8 @@ def train_on(docs: DataFrame, *, text_col: str = "text", max_lines: int = 400) -
     near = F.regexp_extract("line", r"(?:\S+\s+){0,8}\S*[0-9@=].{0,200}", 0).alias("line")
     lines = docs.where(F.col(text_col).rlike("[0-9@=]")).select(line).where(F.col("line").rlike("[0-9@=]")).select(near)
     rows = lines.where("length(line) between 5 and 400").distinct().orderBy(F.xxhash64("line"), "line").limit(max_lines).collect()
-    return train([v for r in rows for v in variants(r.line, silver_spans(r.line))] + [(line, []) for line in PLAIN_NUMBERS] * 5)
+    lines = [r.line for r in rows] + EXAMPLES * 5
+    return train([v for line in lines for v in variants(line, silver_spans(line))] + [(line, []) for line in PLAIN_NUMBERS] * 5)
 
 
 def personal_data(docs: DataFrame, weights: np.ndarray, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
