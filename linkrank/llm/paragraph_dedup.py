@@ -28,65 +28,103 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def _signature(runs: np.ndarray, bands: int, rows: int, seeds: np.ndarray) -> np.ndarray:
-    """One hash per band of the smallest run hashes under each seed."""
-    least = mixed(runs[None, :] ^ seeds[:, None]).min(axis=1).reshape(bands, rows)
-    out = np.arange(1, bands + 1, dtype=np.uint64)
-    for i in range(rows):
-        out = mixed(out + least[:, i])
-    return out
+def _lines(text: str | None, min_words: int) -> Iterator[tuple[int, str, list[bytes]]]:
+    """Offset, text and words of every line that is long enough."""
+    at = 0
+    for line in (text or "").split("\n"):
+        if len(line) >= 2 * min_words - 1 and len(words := words_of(line)) >= min_words:
+            yield at, line, words
+        at += len(line) + 1
+
+
+def _node(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words))
 
 
 def paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``id, start, end, node, n_words, line`` of every paragraph of ``docs (id, text)``; ends are exclusive."""
+    """``id, start, end, node, n_words`` of every paragraph of ``docs (id, text)``; ends are exclusive."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, starts, ends, nodes, sizes, lines = [], [], [], [], [], []
+            ids, starts, ends, nodes, sizes = [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                at = 0
-                for line in (text or "").split("\n"):
-                    if len(line) >= 2 * min_words - 1 and len(words := words_of(line)) >= min_words:
-                        ids.append(doc)
-                        starts.append(at)
-                        ends.append(at + len(line))
-                        nodes.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
-                        sizes.append(len(words))
-                        lines.append(line)
-                    at += len(line) + 1
+                for at, line, words in _lines(text, min_words):
+                    ids.append(doc)
+                    starts.append(at)
+                    ends.append(at + len(line))
+                    nodes.append(_node(words))
+                    sizes.append(len(words))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()),
-                 pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(lines, pa.string())],
-                ["id", "start", "end", "node", "n_words", "line"])
-
-    return docs.mapInArrow(cut, "id long, start long, end long, node long, n_words long, line string")
+                 pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64())],
+                ["id", "start", "end", "node", "n_words"])
+
+    return docs.mapInArrow(cut, "id long, start long, end long, node long, n_words long")
+
+
+def _new_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[dict[int, tuple[str, list[bytes]]]]:
+    """Text and words by node, for some documents at a time; a batch's repeats are left out."""
+    for batch in batches:
+        seen: set[int] = set()
+        for some in slices(iter([batch])):
+            found = {}
+            for text in some.column(1).to_pylist():
+                for _, line, words in _lines(text, min_words):
+                    if (node := _node(words)) not in seen:
+                        seen.add(node)
+                        found[node] = line, words
+            if found:
+                yield found
+
+
+def band_keys(lines: list[list[bytes]], words: int, bands: int, rows: int) -> np.ndarray:
+    """One row of band keys per line: each hashes the smallest run hashes under ``rows`` seeds."""
+    sizes = np.array([max(len(line), words) for line in lines])
+    hashes = np.zeros(sizes.sum(), np.uint64)
+    firsts = np.cumsum(sizes) - sizes
+    for first, line in zip(firsts.tolist(), lines, strict=True):
+        hashes[first : first + len(line)] = hash_words(line)
+    # Runs that reach into the next line are skipped.
+    runs = run_hashes(hashes, words)
+    inside = np.ones(len(hashes), bool)
+    for i in range(1, words):
+        inside[firsts + sizes - i] = False
+    runs = runs[inside[: len(runs)]]
+    firsts -= np.arange(len(lines)) * (words - 1)
+    out = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(lines), 1))
+    for i, seed in enumerate(mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))):
+        band = i // rows
+        out[:, band] = mixed(out[:, band] + np.minimum.reduceat(mixed(runs ^ seed), firsts))
+    return out
 
 
-def _banded(lines: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """``node, n_runs, band`` for each band of each row of ``lines (node, line)``."""
+def _banded(docs: DataFrame, min_words: int, words: int, bands: int, rows: int) -> DataFrame:
+    """``node, bands``: the band keys of every paragraph; a node's rows are all equal."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))
-        for batch in slices(batches):
-            found = [np.unique(run_hashes(hash_words(words_of(t)), words)) for t in batch.column(1).to_pylist()]
-            keys = [_signature(runs, bands, rows, seeds) for runs in found]
+        for found in _new_lines(batches, min_words):
+            keys = band_keys([line for _, line in found.values()], words, bands, rows).view(np.int64)
+            ends = np.arange(0, keys.size + 1, bands, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), bands)),
-                 pa.array(np.repeat([len(f) for f in found], bands).astype(np.int64)),
-                 pa.array(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64))], ["node", "n_runs", "band"])
+                [pa.array(np.array(list(found), np.uint64).view(np.int64)), pa.ListArray.from_arrays(ends, keys.ravel())], ["node", "bands"])
 
-    return lines.mapInArrow(sign, "node long, n_runs long, band long")
+    return docs.mapInArrow(sign, "node long, bands array<long>")
 
 
 def _full_sets(nodes: DataFrame, docs: DataFrame, min_words: int, words: int) -> DataFrame:
     """``node, runs``: all run hashes of these paragraphs."""
 
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _new_lines(batches, min_words):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(list(found), np.uint64).view(np.int64)), pa.array([line for line, _ in found.values()])], ["node", "line"])
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [np.unique(run_hashes(hash_words(words_of(t)), words)).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "runs"])
 
-    texts = paragraphs(docs, min_words).select("node", "line").join(nodes.hint("shuffle_hash"), "node", "left_semi")
+    texts = docs.mapInArrow(lines, "node long, line string").join(nodes.hint("shuffle_hash"), "node", "left_semi")
     return texts.dropDuplicates(["node"]).mapInArrow(full, "node long, runs array<long>")
 
 
@@ -116,10 +154,9 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     bands = bands_for(similarity, recall, rows)
-    places = saved(paragraphs(docs, min_words).drop("line"), "paragraphs")
-    band_rows = _banded(paragraphs(docs, min_words).select("node", "line"), words, bands, rows)
-    # Equal paragraphs have equal bands, so they fall together before the shuffle's sort.
-    band_rows = saved(band_rows.distinct(), "paragraph-bands")
+    places = saved(paragraphs(docs, min_words), "paragraphs")
+    signed = saved(_banded(docs, min_words, words, bands, rows).distinct(), "paragraph-bands")
+    band_rows = signed.select("node", F.explode("bands").alias("band"))
     shared = band_rows.groupBy("band").agg(
         F.count("*").alias("members"), F.min_by("node", F.xxhash64("node", "band")).alias("head")).where("members > 1")
     met = saved(band_rows.join(shared, "band"), "paragraph-meetings")
@@ -127,9 +164,9 @@ def repeated_paragraphs(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     stars = met.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     joined = connected_components(_verified(stars.distinct(), sets, similarity))
     # Two paragraphs can share no more than the runs that more than one paragraph has.
-    runs = sets.select("node", F.explode("runs").alias("run"))
+    runs = sets.select("node", F.size("runs").cast("long").alias("n_runs"), F.explode("runs").alias("run"))
     shared_runs = runs.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
-    reach = runs.join(shared_runs, "run").groupBy("node").agg(F.count("*").alias("reach"))
+    reach = runs.join(shared_runs, "run").groupBy("node", "n_runs").agg(F.count("*").alias("reach"))
     open_ = met.where("members > 2").join(reach, "node").join(joined.withColumnRenamed("id", "node"), "node", "left").select(
         F.col("band").alias("key"), "node", F.coalesce("component_id", "node").alias("part"), F.col("n_runs").alias("size"), "reach")
     rest = pairs_between_parts(open_, similarity)

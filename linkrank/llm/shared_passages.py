@@ -22,22 +22,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.tables import join_spread, saved, slices
-from linkrank.llm.words import hash_words, mixed, run_hashes, word_places, words_of
+from linkrank.llm.words import hash_words, mixed, word_places, words_of
 
 #: Window starts per block by which passages look up the place they repeat.
 BLOCK = 64
 
 
-def _windows(text: str | None, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every window of ``least`` words, and the place of its smallest half-length run."""
+def _long_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash per run of ``length`` words, put together from runs of doubling length."""
+    out, held = mixed(hashes), 1
+    while held < length:
+        # The last step's halves overlap, and still cover every word.
+        step = min(held, length - held)
+        out = mixed(out[:-step] + mixed(out[step:]))
+        held += step
+    return out
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value among ``width`` neighbours, for every start."""
+    places, held = np.arange(len(values)), 1
+    while held < width:
+        step = min(held, width - held)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
+        held += step
+    return places
+
+
+def _windows(text: str | None, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window of ``least`` words, the place of its smallest half-length run, and that run's hash."""
     hashes, half = hash_words(words_of(text)), (least + 1) // 2
     if len(hashes) < least:
-        return hashes[:0], np.empty(0, np.int64)
-    runs = run_hashes(hashes, half)
-    count = len(hashes) - least + 1
-    places = np.lib.stride_tricks.sliding_window_view(runs, least - half + 1).argmin(axis=1) + np.arange(count)
+        return hashes[:0], np.empty(0, np.int64), hashes[:0]
+    runs = _long_runs(hashes, half)
+    places = _smallest(runs, least - half + 1)
     # The runs at both ends cover the window.
-    return mixed(runs[:count] + mixed(runs[least - half :])), places
+    return mixed(runs[: len(places)] + mixed(runs[least - half :])), places, runs[places]
 
 
 def _segments(docs: DataFrame, least: int) -> DataFrame:
@@ -51,7 +72,7 @@ def _segments(docs: DataFrame, least: int) -> DataFrame:
         for batch in slices(batches):
             found = [[np.empty(0, kind)] for kind in (np.uint64, np.uint64, np.int64, bool, np.int64, np.int64)]
             for doc, text, gone in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                windows, places = _windows(text, least)
+                windows, places, runs = _windows(text, least)
                 if not len(windows):
                     continue
                 late = np.zeros(len(windows), bool)
@@ -67,8 +88,7 @@ def _segments(docs: DataFrame, least: int) -> DataFrame:
                 size = np.diff(np.append(at, len(windows)))
                 # The first and the last window cover all words between them.
                 segment = mixed(windows[at] + mixed(windows[at + size - 1] + size.astype(np.uint64)))
-                run = run_hashes(hash_words(words_of(text)), (least + 1) // 2)[places[at]]
-                for column, values in zip(found, (run, segment, size, late[at], np.full(len(at), doc), at), strict=True):
+                for column, values in zip(found, (runs[at], segment, size, late[at], np.full(len(at), doc), at), strict=True):
                     column.append(values)
             run, segment, size, late, ids, at = (np.concatenate(c) for c in found)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (run.view(np.int64), segment.view(np.int64), size, late, ids, at)],
@@ -83,7 +103,7 @@ def _opened(docs: DataFrame, kinds: DataFrame, least: int) -> DataFrame:
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 100):
             for doc, text, wanted in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                windows, _ = _windows(text, least)
+                windows, _, _ = _windows(text, least)
                 size = np.array([w["size"] for w in wanted])
                 place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 segment, n, late, at = (np.repeat([w[k] for w in wanted], size) for k in ("segment", "n", "late", "at"))

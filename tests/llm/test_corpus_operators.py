@@ -172,6 +172,31 @@ def test_repeated_paragraphs(spark):
     assert paragraph_dedup.repeated_paragraphs(table(spark, docs).limit(0)).count() == 0
 
 
+def test_similar_paragraphs_against_brute_force(spark):
+    """Clusters of edited, cut and repeated lines are those of comparing every pair on its full sets."""
+    rng = random.Random(9)
+    lines = []
+    for _ in range(40):
+        line = [f"w{rng.randrange(3000)}" for _ in range(rng.randint(15, 90))]
+        for edits in (0, 0, 1, 2, 3):
+            copy = list(line)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = f"v{rng.randrange(3000)}"
+            lines.append(" ".join(copy[: max(15, len(copy) - 2 * edits)]))
+    rng.shuffle(lines)
+    docs = [(i, "\n".join(lines[i : i + 4])) for i in range(0, len(lines), 4)]
+    places = {(i, sum(len(x) + 1 for x in lines[i : i + n])): lines[i + n] for i in range(0, len(lines), 4) for n in range(4)}
+    sets = {place: set(shingle_set(line, 5).tolist()) for place, line in places.items()}
+    linked = [(a, b) for a, b in itertools.combinations(sorted(sets), 2) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    wanted = components(sets, linked)
+    found = {}
+    for r in paragraph_dedup.repeated_paragraphs(table(spark, docs)).collect():
+        found.setdefault(r.cluster, {})[r.id, r.start] = r.kept
+    assert all(sum(group.values()) == 1 and group[min(group)] for group in found.values())
+    firsts = list(wanted.values())
+    assert {place: min(group) for group in found.values() for place in group} == {p: c for p, c in wanted.items() if firsts.count(c) > 1}
+
+
 def test_passages_inside_longer_texts(spark, scratch):
     """Every word of every run of 50 words that stands in two places is reported, and one copy stays."""
     rng = random.Random(12)
