@@ -161,6 +161,16 @@ def test_walk_slots_cover_every_line(spark):
     assert per_src["x"] == [(0, "h")]
 
 
+def test_busy_pages_join_like_others(spark):
+    # A made-up target with most lines, some with few, and one that no page describes.
+    rows = [("busy", i) for i in range(50)] + [("calm", 1), ("calm", 1), ("unknown", 2)] + [("unlisted", i) for i in range(9)]
+    links = spark.createDataFrame(rows, "dst string, line int")
+    pages = spark.createDataFrame([("busy", 3), ("calm", 4), ("other", 5)], "dst string, deg int")
+    for chunk in (1, 5, 100):
+        got = sorted((r.dst, r.line, r.deg) for r in walks.join_pages(links, pages, "dst", chunk).collect())
+        assert got == sorted((d, n, {"busy": 3, "calm": 4}[d]) for d, n in rows if d in ("busy", "calm"))
+
+
 def test_walk_rejects_bad_arguments(spark):
     edges = spark.createDataFrame([("a", "b")], "src string, dst string")
     with pytest.raises(ValueError):
