@@ -2,6 +2,7 @@
 
 import pytest
 
+from linkrank.plans import url_profiles
 from linkrank.sources import edge_lines, state_lines, url_lines
 
 from brute import parse_colon, parse_state, parse_url
@@ -79,3 +80,19 @@ def test_malformed_policy(spark, scratch):
     ]
     with pytest.raises(Exception, match="malformed edge line"):
         edge_lines.read_edges_delimited(spark, path).collect()
+
+
+def test_url_text_files(spark, scratch):
+    """Edges and the rank report from text files on disk, with two malformed lines."""
+    with open(f"{scratch}/links.txt", "w") as f:
+        f.write("a b\na b\nb\ta  more\n a c\nalone\nb c\n")
+    got = url_lines.read_edges_whitespace(spark, f"{scratch}/links.txt", on_malformed="drop").collect()
+    assert sorted(map(tuple, got)) == [("a", "b"), ("a", "b"), ("b", "a"), ("b", "c")]
+    with pytest.raises(Exception, match="malformed edge line"):
+        url_lines.read_edges_whitespace(spark, f"{scratch}/links.txt").collect()
+    result = url_profiles.url_rank_report_files(spark, f"{scratch}/links.txt", f"{scratch}/report", f"{scratch}/bad", steps=1)
+    assert result.malformed_lines == 2
+    # Repeated links count once: a sends all its rank to b, and b half of its own to a and to c.
+    assert {r.id: r.rank for r in result.report.collect()} == pytest.approx({"a": 0.575, "b": 1.0, "c": 0.575})
+    written = sorted(r.value for r in spark.read.text(f"{scratch}/report").collect())
+    assert [line.split(" has rank: ")[0] for line in written] == ["a", "b", "c"]
