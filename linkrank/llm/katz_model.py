@@ -3,16 +3,17 @@
 The model predicts a token from the one before it. A pair seen in training gets
 its Good-Turing discounted share of the context's count; an unseen one gets the
 context's back-off weight times the token's own probability. The weight is set so
-that every context's probabilities sum to exactly 1.
+that every context's probabilities sum to exactly 1. A token's own probability is
+its count plus 0.1 over all tokens; all unknown words share one such 0.1.
 
-Own probabilities come from a table of bounded size: frequent words have their
-counts, the others share their hash class evenly with one unknown word.
+Pairs are dealt to parts of about ``PART_TOKENS`` tokens, so that neither pairs
+nor tokens are ever sorted or joined row by row. A rare context has all its pairs
+in one part. Those of a frequent context are dealt by the token, or by both words
+if both are frequent. Each part is given the counts of the rare words it holds;
+the frequent ones, of which there is a fixed number at most, are known everywhere.
 
-Pairs are dealt by context to parts of about ``PART_TOKENS`` tokens. A part counts
-its pairs, estimates its discounts and scores the tokens of all documents that
-fell to it, so neither pairs nor tokens are ever sorted or joined row by row. The
-pairs of frequent contexts are dealt by both words, and their back-off weights are
-put together afterwards.
+Discounts need the counts of counts of the whole corpus. So the parts report how
+often their pairs were seen, and scores are put together once all have done so.
 """
 
 from __future__ import annotations
@@ -29,166 +30,184 @@ from pyspark.sql import functions as F
 from linkrank.llm.tables import saved, slices
 from linkrank.llm.words import hash_words, mixed, words_of
 
-START, END = np.uint64(1), np.uint64(2)
+#: Codes from here on are hashes of rare words; lower ones are places in the list of frequent words.
+RARE = np.uint64(1 << 63)
+START, END = RARE + np.uint64(1), RARE + np.uint64(2)
 #: Tokens per part, and per block that is packed together.
 PART_TOKENS, BLOCK_TOKENS = 3_000_000, 1_500_000
-#: Words with at least this share of all tokens are frequent; there can be no more than its inverse.
-FREQUENT_SHARE = 1 / 65536
-CLASSES = 1 << 18
-#: Counts up to this one are discounted.
-DISCOUNTED = 5
+#: A word is frequent with at least this count and this share of all tokens; there can be no more than the share's inverse.
+FREQUENT_COUNT, FREQUENT_SHARE = 1000, 1 / 65000
+#: Counts up to the first are discounted; counts of counts up to the second are used to smooth them.
+DISCOUNTED, SMOOTHED = 5, 10
 
 
 class Words(NamedTuple):
-    """Single-word counts of the training texts, in bounded space."""
+    """What every task knows of the training texts' words."""
 
     tokens: int
     distinct: int
-    frequent: np.ndarray  # sorted hashes
+    ends: int
+    frequent: np.ndarray  # sorted hashes, with the texts' beginning among them
     counts: np.ndarray  # their counts
-    class_counts: np.ndarray
-    class_words: np.ndarray
 
-    def place(self, words: np.ndarray) -> np.ndarray:
-        """Index of each word among the frequent ones, or -1."""
-        at = np.searchsorted(self.frequent, words)
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.frequent, hashes)
         at[at == len(self.frequent)] = 0
-        return np.where(self.frequent[at] == words, at, -1)
+        return np.where(self.frequent[at] == hashes, at.astype(np.uint64), hashes)
 
-    def probability(self, words: np.ndarray) -> np.ndarray:
-        """Every word's own probability; they sum to 1 with one unknown word per class."""
-        whole = self.tokens + 0.1 * (self.distinct + 1)
-        classes = len(self.class_words)
-        kind = (words % np.uint64(classes)).astype(np.int64)
-        held = self.class_words[kind]
-        out = (self.class_counts[kind] + 0.1 * held + 0.1 / classes) / (held + 1)
-        at = self.place(words)
-        out[at >= 0] = self.counts[at[at >= 0]] + 0.1
-        return out / whole
+    def own(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words with these counts; all words' and one unknown word's sum to 1."""
+        return (counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
 
 
-def count_words(docs: DataFrame) -> Words:
-    """Counts over the rows of ``docs (id, text, learn)`` to learn from."""
+def _hashes(text: str | None) -> np.ndarray:
+    return hash_words(words_of(text)) | RARE
+
+
+def count_words(docs: DataFrame) -> tuple[Words, DataFrame]:
+    """Counts over the rows of ``docs (id, text, learn)`` to learn from, and the table ``word, n`` of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t for t, learn in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True) if learn]
-            hashes = [hash_words(words_of(t)) for t in texts]
-            words, n = np.unique(np.concatenate([*hashes, np.full(len(texts), END)]).astype(np.uint64), return_counts=True)
+            words, n = np.unique(np.concatenate([*map(_hashes, texts), np.full(len(texts), END)]).astype(np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     table = saved(docs.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1.0, tokens * FREQUENT_SHARE)
-    frequent = table.where(F.col("n") >= least).toArrow()
+    end = int(END.view(np.int64))
+    tokens, distinct, ends = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+                                       F.coalesce(F.sum(F.when(F.col("word") == end, F.col("n"))), F.lit(0))).first()
+    found = table.where(F.col("n") >= max(FREQUENT_COUNT, tokens * FREQUENT_SHARE)).toArrow()
     # A text's beginning is a context as frequent as its end, and never a token itself.
-    counts = dict(zip(frequent["word"].to_numpy().view(np.uint64).tolist(), frequent["n"].to_pylist(), strict=True))
-    counts[int(START)] = table.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words = np.array(sorted(counts), np.uint64)
-    # The class is the hash's lowest bits, which its signed form shares.
-    rest = table.where(F.col("n") < least).groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("kind")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
-    by_class = np.zeros((2, CLASSES))
-    for i, name in enumerate(("n", "words")):
-        by_class[i, rest["kind"].to_numpy()] = rest[name].to_numpy()
-    return Words(tokens, distinct, words, np.array([counts[w] for w in words.tolist()], float), *by_class)
-
-
-def _packed(ids: list, learn: list, hashes: list[np.ndarray], words: Words, parts: int) -> Iterator[tuple]:
-    """One row per part with the block's pairs of it, sorted by context and word."""
-    block = xxhash.xxh3_64_intdigest(np.array(ids, np.int64).tobytes()) >> 1
-    sizes = np.array([len(h) + 1 for h in hashes])
-    context = np.concatenate([x for h in hashes for x in ((START,), h)]).astype(np.uint64)
-    token = np.concatenate([x for h in hashes for x in (h, (END,))]).astype(np.uint64)
-    row = np.repeat(np.arange(len(hashes), dtype=np.uint32), sizes)
-    spread = np.where(words.place(context) >= 0, mixed(context + mixed(token)), mixed(context))
-    part = (spread >> np.uint64(20)) % np.uint64(parts)
-    order = np.lexsort((token, context, part))
-    context, token, row, part = context[order], token[order], row[order], part[order]
+    frequent = np.append(found["word"].to_numpy().view(np.uint64), START)
+    order = np.argsort(frequent)
+    return Words(tokens, distinct, ends, frequent[order], np.append(found["n"].to_numpy(), ends)[order].astype(float)), table
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """Katz's factor for pairs seen 0, 1, ... ``DISCOUNTED`` times and more often, where it is 1.
+
+    ``seen[r]`` pairs were seen r times. A power law through these numbers stands
+    in for them in the Good-Turing estimates, so that factors rise with r and lie
+    between 0 and 1 for a corpus of any size.
+    """
+    r = np.flatnonzero(seen[1:]) + 1
+    slope = np.polyfit(np.log(r), np.log(seen[r]), 1, w=np.sqrt(seen[r]))[0] if len(r) > 1 else -2.0
+    power = min(slope, -1.1) + 1
+    r = np.arange(1, DISCOUNTED + 1)
+    beyond = (DISCOUNTED + 1.0) ** power
+    return np.concatenate(([1.0], ((1 + 1 / r) ** power - beyond) / (1 - beyond), [1.0]))
+
+
+def _deal(context: np.ndarray, token: np.ndarray, parts: int) -> np.ndarray:
+    key = np.where(context >= RARE, context, np.where(token >= RARE, token, context + mixed(token)))
+    return (mixed(key) >> np.uint64(20)) % np.uint64(parts)
+
+
+def _bytes(values: np.ndarray) -> bytes:
+    """First bytes first, then all second ones and so on: mostly small numbers compress far better so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+class Block(NamedTuple):
+    """Some documents' pairs: one entry per token, with its document's place."""
+
+    ids: np.ndarray
+    learn: np.ndarray
+    row: np.ndarray
+    context: np.ndarray
+    token: np.ndarray
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[Block]:
+    def block() -> Block:
+        sizes = np.array([len(h) for h in hashes])
+        token = words.codes(np.concatenate(hashes))
+        context = np.roll(token, 1)
+        context[np.cumsum(sizes) - sizes] = words.codes(np.array([START]))[0]
+        return Block(np.array(ids, np.int64), np.array(learn, bool), np.repeat(np.arange(len(ids), dtype=np.uint32), sizes), context, token)
+
+    ids, learn, hashes, size = [], [], [], 0
+    for batch in slices(batches):
+        for doc, text, known in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            hashes.append(np.append(_hashes(text), END))
+            ids.append(doc)
+            learn.append(known)
+            size += len(hashes[-1])
+            if size >= BLOCK_TOKENS:
+                yield block()
+                ids, learn, hashes, size = [], [], [], 0
+    if ids:
+        yield block()
+
+
+PACKED = {"ids": np.int64, "contexts": np.uint64, "context_pairs": np.uint32, "tokens": np.uint64, "pair_rows": np.uint32,
+          "rows": np.uint32, "times": np.uint32}
+
+
+def _packed(block: Block, parts: int) -> Iterator[list]:
+    """One row per part with the block's pairs of it, each with its documents and how often it occurs there.
+
+    Documents are numbered in the block, doubled, and odd if the model learns
+    from them. The first row also holds their ids.
+    """
+    name = xxhash.xxh3_64_intdigest(block.ids.tobytes()) >> 1
+    part = _deal(block.context, block.token, parts)
+    order = np.lexsort((block.token, block.context, part))
+    part, context, token, row = part[order], block.context[order], block.token[order], block.row[order]
+    new_context = np.concatenate(([True], (context[1:] != context[:-1]) | (part[1:] != part[:-1])))
+    new_pair = new_context | np.concatenate(([True], token[1:] != token[:-1]))
+    first = np.flatnonzero(new_pair | np.concatenate(([True], row[1:] != row[:-1])))
+    times = np.diff(np.append(first, len(row))).astype(np.uint32)
+    part, context, token, row, new_context, new_pair = (x[first] for x in (part, context, token, row, new_context, new_pair))
+    row = row * np.uint32(2) + block.learn[row]
+    ids = block.ids
     ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    for p in range(parts):
+    for p in np.flatnonzero(np.diff(ends)):
         at = slice(ends[p], ends[p + 1])
-        if ends[p] < ends[p + 1]:
-            c, t, r = context[at], token[at], row[at]
-            new = np.concatenate(([True], (c[1:] != c[:-1]) | (t[1:] != t[:-1])))
-            first = np.flatnonzero(new)
-            c, t, n = c[first], t[first], np.diff(np.append(first, len(new))).astype(np.uint32)
-            new = np.flatnonzero(np.concatenate(([True], c[1:] != c[:-1])))
-            held, r = np.unique(r, return_inverse=True)
-            small = np.uint16 if len(held) < 65536 else np.uint32
-            yield (p, block, c[new].tobytes(), np.diff(np.append(new, len(c))).astype(np.uint32).tobytes(), t.tobytes(), n.tobytes(),
-                   r.astype(small).tobytes(), np.array([ids[i] for i in held], np.int64).tobytes(),
-                   np.array([learn[i] for i in held], bool).tobytes())
+        pair = np.flatnonzero(new_pair[at])
+        of_context = np.flatnonzero(new_context[at][pair])
+        columns = (ids, context[at][pair][of_context], np.diff(np.append(of_context, len(pair))), token[at][pair],
+                   np.diff(np.append(pair, ends[p + 1] - ends[p])), row[at], times[at])
+        yield [int(p), name, *[_bytes(c.astype(kind)) for c, kind in zip(columns, PACKED.values(), strict=True)]]
+        ids = ids[:0]
 
 
-PACKED = ["contexts", "context_pairs", "tokens", "pair_times", "rows", "ids", "learn"]
+#: What a context's back-off weight rests on: how many tokens followed it 1, 2, ... times, the
+#: undiscounted counts of the others, and the own probabilities of all of them.
+LEFT = [*[f"seen_{r}" for r in range(1, DISCOUNTED + 1)], "kept", "own"]
+SCORES = {"ids": np.int64, "docs": np.uint32, "score": np.float64, "base": np.float64, "tokens": np.uint32, "known": np.uint32,
+          **{f"times_{r}": np.uint32 for r in range(1, DISCOUNTED + 1)},
+          "open_docs": np.uint32, "open_context": np.uint32, "open_times": np.uint32,
+          "rare_docs": np.uint32, "rare_times": np.uint32, "rare_whole": np.float64, "rare_left": np.float64}
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Katz's factor for each count up to ``DISCOUNTED``; 1 beyond it.
+def _part_scores(table: pa.Table, rare: pa.Table, words: Words) -> pa.Table:
+    """Score the tokens of one part, but for discounts and back-off weights.
 
-    Where too few pairs were seen for Good-Turing estimates between 0 and 1,
-    half a count is taken off instead.
-    """
-    seen = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
-    out = np.ones(DISCOUNTED + 2)
-    beyond = (DISCOUNTED + 1) * seen[DISCOUNTED + 1] / seen[1] if seen[1] else 1.0
-    for r in range(1, DISCOUNTED + 1):
-        better = (r + 1) * seen[r + 1] / (r * seen[r]) if seen[r] else 1.0
-        factor = (better - beyond) / (1 - beyond) if beyond < 1 else 1.0
-        out[r] = factor if 0 < factor < 1 else 1 - 0.5 / r
-    return out
-
-
-def _pair_scores(context: np.ndarray, token: np.ndarray, times: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
-    """Log10 probability of each distinct pair, sorted by context, from the times it was seen in training.
-
-    Also each pair's context number, and per context its hash, its place among
-    the frequent words, its count, and what its seen tokens add up to here in
-    their shares and in their own probabilities. Unseen tokens of a frequent
-    context lack its back-off weight, as other parts hold more of its pairs.
-    """
-    first = np.concatenate(([True], context[1:] != context[:-1]))
-    group = np.cumsum(first) - 1
-    context = context[first]
-    frequent = words.place(context)
-    total = np.bincount(group, times)
-    known = np.where(frequent >= 0, words.counts[frequent], total)
-    # A context whose counts are all beyond discounting saves one count for what it has not seen.
-    share = discounts(times[times > 0])[np.minimum(times, DISCOUNTED + 1)] * times
-    saved_count = np.isclose(np.bincount(group, share), total) | (frequent >= 0)
-    share = share / np.maximum(1, known + saved_count)[group]
-    own = words.probability(token)
-    seen_share = np.bincount(group, share)
-    seen_own = np.bincount(group, own * (times > 0))
-    left = np.where(total > 0, (1 - seen_share) / np.maximum(1e-12, 1 - seen_own), 1.0)
-    score = np.log10(np.where(times > 0, share, own * np.where(frequent >= 0, 1.0, left)[group]))
-    return score, group, context, frequent, known, seen_share, seen_own
-
-
-def _part_scores(table: pa.Table, words: Words) -> pa.Table:
-    """Score the tokens of one part.
-
-    One row per block of documents holds what each of its documents got here, as
-    packed arrays in the order of its ids. Further rows hold what the seen tokens
-    of each frequent context add up to.
+    One row per block of documents holds what each of its documents got here, and
+    its unseen pairs with their contexts. Further rows hold what frequent contexts'
+    weights rest on, and under ``context`` -r how many pairs were seen r times.
     """
-    kinds = dict(zip(PACKED, (np.uint64, np.uint32, np.uint64, np.uint32, None, np.int64, bool), strict=True))
-    held: dict[str, list] = {name: [] for name in ("context", "token", "pair", "row", "learn")}
-    ids, pairs, documents = [], 0, [0]
-    blocks = table.to_pylist()
-    for block in blocks:
-        b = {n: np.frombuffer(block[n], kind) for n, kind in kinds.items() if kind}
-        rows = np.frombuffer(block["rows"], np.uint16 if len(b["ids"]) < 65536 else np.uint32)
+    held: dict[str, list] = {name: [] for name in ("context", "token", "pair", "row", "times")}
+    blocks, pairs, sizes = [], 0, [0]
+    for columns in table.select(["block", *PACKED]).to_pylist():
+        b = {n: _values(columns[n], kind) for n, kind in PACKED.items()}
         held["context"].append(np.repeat(b["contexts"], b["context_pairs"]))
         held["token"].append(b["tokens"])
-        held["pair"].append(np.repeat(np.arange(pairs, pairs + len(b["tokens"])), b["pair_times"]))
-        held["row"].append(rows.astype(np.int64) + documents[-1])
-        held["learn"].append(b["learn"][rows])
-        ids.append(block["ids"])
+        held["pair"].append(np.repeat(np.arange(pairs, pairs + len(b["tokens"])), b["pair_rows"]))
+        held["row"].append(b["rows"])
+        held["times"].append(b["times"])
+        blocks.append((columns["block"], columns["ids"]))
         pairs += len(b["tokens"])
-        documents.append(documents[-1] + len(b["ids"]))
-    context, token, pair, row, learn = (np.concatenate(held[n]) for n in held)
+        sizes.append(sizes[-1] + len(b["rows"]))
+    if not blocks:
+        return pa.schema(list(TYPES.items())).empty_table()
+    context, token, pair, row, repeats = (np.concatenate(held.pop(n)) for n in list(held))
     # The same pair from several blocks becomes one.
     order = np.lexsort((token, context))
     context, token = context[order], token[order]
@@ -196,47 +215,74 @@ def _part_scores(table: pa.Table, words: Words) -> pa.Table:
     merged = np.empty(pairs, np.int64)
     merged[order] = np.cumsum(new) - 1
     context, token, pair = context[new], token[new], merged[pair]
-    times = np.bincount(pair[learn], minlength=len(token))
-    score, group, context, frequent, known, seen_share, seen_own = _pair_scores(context, token, times, words)
-    split, start = frequent >= 0, context == START
-
-    whole = np.log10(words.tokens + 0.1 * (words.distinct + 1))
-    base = np.where(start, 0.0, np.log10(known + 0.1) - whole)
-    n = documents[-1]
-    unseen = (split[group] & (times == 0))[pair]
-    order = np.argsort(row[unseen], kind="stable")
-    places = frequent[group[pair[unseen]]][order].astype(np.int32)
-    ends = np.concatenate(([0], np.cumsum(np.bincount(row[unseen], minlength=n))))
-    sums = {"score": np.bincount(row, score[pair], n), "base": np.bincount(row, base[group][pair], n),
-            "tokens": np.bincount(row, (~start)[group][pair], n).astype(np.int32),
-            "known": np.bincount(row, ((known > 0) & ~start)[group][pair], n).astype(np.int32),
-            "open_times": np.diff(ends).astype(np.int32)}
-    cut = list(zip(documents, documents[1:]))
-    out = {"block": [b["block"] for b in blocks], "ids": ids, "open": [places[ends[a] : ends[b]].tobytes() for a, b in cut]}
-    out |= {name: [values[a:b].tobytes() for a, b in cut] for name, values in sums.items()}
-    more = {"context": frequent[split], "seen_share": seen_share[split], "seen_own": seen_own[split]}
-    return pa.table({
-        name: pa.concat_arrays([pa.array(out[name], kind) if name in out else pa.nulls(len(blocks), kind),
-                                pa.array(more[name], kind) if name in more else pa.nulls(int(split.sum()), kind)])
-        for name, kind in TYPES.items()
-    })
-
-
-SUMS = {"score": np.float64, "base": np.float64, "tokens": np.int32, "known": np.int32}
-TYPES = {"block": pa.int64(), "ids": pa.binary(), **{n: pa.binary() for n in SUMS}, "open_times": pa.binary(), "open": pa.binary(),
-         "context": pa.int64(), "seen_share": pa.float64(), "seen_own": pa.float64()}
-
-
-def _block_scores(table: pa.Table, weights: np.ndarray) -> pa.Table:
+    times = np.bincount(pair, repeats * (row & 1), len(token)).astype(np.int64)
+
+    first = np.concatenate(([True], context[1:] != context[:-1]))
+    group = np.cumsum(first) - 1
+    context = context[first]
+    frequent = context < RARE
+    known = np.bincount(group, times)
+    known[frequent] = words.counts[context[frequent].astype(np.int64)]
+    count = np.zeros(len(token))
+    count[token < RARE] = words.counts[token[token < RARE].astype(np.int64)]
+    order = np.argsort(rare["word"].to_numpy().view(np.uint64))
+    names, counts = rare["word"].to_numpy().view(np.uint64)[order], rare["n"].to_numpy()[order]
+    if len(names):
+        at = np.minimum(np.searchsorted(names, token), len(names) - 1)
+        count = np.where(names[at] == token, counts[at], count)
+    own = words.own(count)
+    left = np.column_stack([*[np.bincount(group, times == r) for r in range(1, DISCOUNTED + 1)],
+                            np.bincount(group, times * (times > DISCOUNTED)), np.bincount(group, own * (times > 0))])
+    # A context that no discount may leave anything of saves one count for what it has not seen.
+    whole = known + (frequent | (left[:, :DISCOUNTED].sum(1) == 0))
+    score = np.where(times > 0, np.log10(np.maximum(times, 1)) - np.log10(whole)[group], np.log10(own))
+    base, is_known = np.log10(own), count > 0
+
+    found = []
+    for (block, ids), a, b in zip(blocks, sizes, sizes[1:], strict=False):
+        docs, doc = np.unique(row[a:b] >> 1, return_inverse=True)
+        p, n = pair[a:b], repeats[a:b]
+        size, seen = len(docs), times[p]
+        out = {"docs": docs, "score": np.bincount(doc, score[p] * n, size), "base": np.bincount(doc, base[p] * n, size),
+               "tokens": np.bincount(doc, n, size), "known": np.bincount(doc, is_known[p] * n, size)}
+        out |= {f"times_{r}": np.bincount(doc, (seen == r) * n, size) for r in range(1, DISCOUNTED + 1)}
+        split = frequent[group[p]]
+        at = np.flatnonzero((seen == 0) & split)
+        out |= {"open_docs": docs[doc[at]], "open_context": context[group[p[at]]], "open_times": n[at]}
+        at = np.flatnonzero((seen == 0) & ~split)
+        out |= {"rare_docs": docs[doc[at]], "rare_times": n[at], "rare_whole": whole[group[p[at]]], "rare_left": left[group[p[at]]].ravel()}
+        found.append({"block": block, "ids": ids, **{name: _bytes(values.astype(SCORES[name])) for name, values in out.items()}})
+    pairs_seen = np.bincount(np.minimum(times, SMOOTHED + 1), minlength=SMOOTHED + 2)[1:-1]
+    schema = pa.schema(list(TYPES.items()))
+    return pa.concat_tables([
+        pa.Table.from_pylist(found, schema),
+        pa.table({"context": context[frequent].astype(np.int64), **dict(zip(LEFT, left[frequent].T, strict=True))}),
+        pa.table({"context": -np.arange(1, SMOOTHED + 1), LEFT[0]: pairs_seen.astype(float)}),
+    ], promote_options="default").select(schema.names)
+
+
+TYPES = {"block": pa.int64(), **{n: pa.binary() for n in SCORES}, "context": pa.int64(), **{n: pa.float64() for n in LEFT}}
+
+
+def back_off_weights(left: np.ndarray, whole: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Log10 weights of contexts from rows of ``LEFT`` and their whole counts."""
+    shares = (left[:, :DISCOUNTED] @ (factors[1:-1] * np.arange(1, DISCOUNTED + 1)) + left[:, DISCOUNTED]) / whole
+    return np.log10(np.maximum(1e-12, 1 - shares) / np.maximum(1e-12, 1 - left[:, -1]))
+
+
+def _block_scores(table: pa.Table, weights: np.ndarray, factors: np.ndarray) -> pa.Table:
     """``id, score, base, tokens, known`` of one block's documents, from all parts."""
-    ids = np.concatenate([np.frombuffer(b, np.int64) for b in table["ids"].to_pylist()])
-    found = {n: np.concatenate([np.frombuffer(b, kind) for b in table[n].to_pylist()]) for n, kind in SUMS.items()}
-    times = np.concatenate([np.frombuffer(b, np.int32) for b in table["open_times"].to_pylist()])
-    backed_off = weights[np.concatenate([np.frombuffer(b, np.int32) for b in table["open"].to_pylist()])]
-    found["score"] = found["score"] + np.bincount(np.repeat(np.arange(len(ids)), times), backed_off, len(ids))
-    documents, row = np.unique(ids, return_inverse=True)
-    sums = {n: np.bincount(row, values, len(documents)) for n, values in found.items()}
-    return pa.table({"id": documents, **{n: v.astype(np.int64) if SUMS[n] is np.int32 else v for n, v in sums.items()}})
+    found = {n: np.concatenate([_values(b, kind) for b in table[n].to_pylist()]) for n, kind in SCORES.items() if n != "ids"}
+    # Rows that repeat all ids of a block share its name; their ids are the same.
+    ids = next(_values(b, np.int64) for b in table["ids"].to_pylist() if b)
+    score = found["score"] + sum(np.log10(factors[r]) * found[f"times_{r}"] for r in range(1, DISCOUNTED + 1))
+    rare = back_off_weights(found["rare_left"].reshape(-1, len(LEFT)), found["rare_whole"], factors)
+    sums = {"score": np.bincount(found["docs"], score, len(ids))
+            + np.bincount(found["open_docs"], weights[found["open_context"]] * found["open_times"], len(ids))
+            + np.bincount(found["rare_docs"], rare * found["rare_times"], len(ids)),
+            "base": np.bincount(found["docs"], found["base"], len(ids))}
+    sums |= {n: np.bincount(found["docs"], found[n], len(ids)).astype(np.int64) for n in ("tokens", "known")}
+    return pa.table({"id": ids, **sums})
 
 
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learn") -> DataFrame:
@@ -250,54 +296,52 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(learn_col, F.lit(False)).alias("learn")).where("id is not null")
-    words = count_words(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    spark = docs.sparkSession
+    words, counts = count_words(docs)
+    shared = spark.sparkContext.broadcast(words)
     all_tokens = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] / 5
     parts = max(1, round(all_tokens / PART_TOKENS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, learn, hashes, size = [], [], [], 0
-
-        def block() -> pa.RecordBatch:
-            columns = zip(*_packed(ids, learn, hashes, shared.value, parts), strict=True)
-            return pa.RecordBatch.from_arrays(
+        for block in _blocks(batches, shared.value):
+            columns = zip(*_packed(block, parts), strict=True)
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64() if i < 2 else pa.binary()) for i, c in enumerate(columns)], ["part", "block", *PACKED])
 
-        for batch in slices(batches):
-            for doc, text, known in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                hashes.append(hash_words(words_of(text)))
-                ids.append(doc)
-                learn.append(known)
-                size += len(hashes[-1]) + 1
-                if size >= BLOCK_TOKENS:
-                    yield block()
-                    ids, learn, hashes, size = [], [], [], 0
-        if ids:
-            yield block()
-
-    def score(table: pa.Table) -> pa.Table:
-        return _part_scores(table, shared.value)
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, shared.value):
+            rare = block.token >= RARE
+            part, word = _deal(block.context[rare], block.token[rare], parts), block.token[rare]
+            order = np.lexsort((part, word))
+            part, word = part[order], word[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (part[1:] != part[:-1]) | (word[1:] != word[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(part[new].astype(np.int64)), pa.array(word[new].view(np.int64))], ["part", "word"])
+
+    def score(pairs: pa.Table, rare: pa.Table) -> pa.Table:
+        return _part_scores(pairs, rare, shared.value)
 
     packed = docs.mapInArrow(pack, "part long, block long, " + ", ".join(f"{n} binary" for n in PACKED))
+    # Rare words are in few rows each, so this join has no hot keys.
+    needed = docs.mapInArrow(rare_words, "part long, word long").distinct().join(counts.hint("shuffle_hash"), "word")
     kinds = {pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
-    scored = saved(packed.groupBy("part").applyInArrow(score, ", ".join(f"{n} {kinds[t]}" for n, t in TYPES.items())), "part-scores")
-
-    left = scored.where("context >= 0").groupBy("context").agg(F.sum("seen_share").alias("share"), F.sum("seen_own").alias("own")).toArrow()
+    scored = saved(packed.groupBy("part").cogroup(needed.select("part", "word", "n").groupBy("part")).applyInArrow(
+        score, ", ".join(f"{n} {kinds[t]}" for n, t in TYPES.items())), "part-scores")
+
+    sums = scored.where("context is not null").groupBy("context").agg(*[F.sum(n).alias(n) for n in LEFT]).toArrow()
+    place, left = sums["context"].to_numpy(), np.column_stack([sums[n].to_numpy() for n in LEFT])
+    seen = np.zeros(SMOOTHED + 1)
+    seen[-place[place < 0]] = left[place < 0, 0]
+    factors = discounts(seen)
     weights = np.zeros(len(words.frequent))
-    weights[left["context"].to_numpy()] = np.log10(
-        np.maximum(1e-12, 1 - left["share"].to_numpy()) / np.maximum(1e-12, 1 - left["own"].to_numpy()))
-    backed_off = docs.sparkSession.sparkContext.broadcast(weights)
+    place, left = place[place >= 0], left[place >= 0]
+    weights[place] = back_off_weights(left, words.counts[place] + 1, factors)
+    backed_off = spark.sparkContext.broadcast((weights, factors))
 
     def close(table: pa.Table) -> pa.Table:
-        return _block_scores(table, backed_off.value)
-
-    blocks = scored.where("block is not null").drop("context", "seen_share", "seen_own")
-    sums = blocks.groupBy("block").applyInArrow(close, "id long, score double, base double, tokens long, known long").groupBy("id").agg(
-        *[F.sum(n).alias(n) for n in SUMS])
-    texts = docs.groupBy("id").agg(F.count("*").alias("texts"))
-    ends = float(words.counts[words.frequent == START][0])
-    end = float(np.log10(ends + 0.1) - np.log10(words.tokens + 0.1 * (words.distinct + 1)))
-    return sums.join(texts, "id").select(
-        "id", (F.col("tokens") + F.col("texts")).alias("n_tokens"),
-        (F.col("known") + F.lit(int(ends > 0)) * F.col("texts")).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + end * F.col("texts")).alias("base_score"), "score")
+        return _block_scores(table, *backed_off.value)
+
+    blocks = scored.where("block is not null").drop("context", *LEFT)
+    return blocks.groupBy("block").applyInArrow(close, "id long, score double, base double, tokens long, known long").groupBy("id").agg(
+        F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"))

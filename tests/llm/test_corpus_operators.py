@@ -7,6 +7,7 @@ rows, and extra columns named like the operators' own.
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -128,35 +129,65 @@ def test_fingerprints(spark, texts):
     assert len(only[0][0]) == 895 and not len(only[0][1]) and len(only[1][1]) == 900
 
 
-def test_katz_probabilities_sum_to_one(monkeypatch):
-    """Over the vocabulary and one unknown word, for any context, frequent or not, seen or not."""
-    tokens = np.sort(np.concatenate((katz_model.hash_words([w.encode() for w in "abcdefgh"]), [katz_model.END])))
-    counts = np.arange(9.0) + 1
-    words = katz_model.Words(45, 9, np.array([katz_model.START]), np.array([5.0]), np.array([45.0]), np.array([9.0]))
-    everything = np.sort(np.append(tokens, katz_model.hash_words([b"unknown"])))
-    assert words.probability(everything).sum() == pytest.approx(1) and counts.sum() == 45
-    for times in ([0] * 10, [1, 1, 0, 2, 0, 1, 0, 0, 3, 0], [9, 0, 7, 0, 0, 0, 0, 0, 0, 0], [1, 0, 0, 0, 0, 0, 0, 0, 0, 0]):
-        for context in (np.uint64(99), katz_model.START):
-            times = np.array(times)
-            found = katz_model._pair_scores(np.full(10, context), everything, times, words)
-            chance = 10 ** found[0]
-            if context == katz_model.START:
-                chance[times == 0] *= (1 - found[5][0]) / (1 - found[6][0])
-            assert chance.sum() == pytest.approx(1)
-
-
-def test_katz_counts_over_one_and_many_parts(spark, monkeypatch):
+def katz_scores(docs):
+    """Log10 probabilities by a plain Katz model, from counts in dictionaries, and those of single words."""
+    tokens = {i: [*(text or "").lower().split(), "</s>"] for i, text, _ in docs}
+    words, pairs = Counter(), Counter()
+    for i, _, learn in docs:
+        if learn:
+            words.update(tokens[i])
+            pairs.update(zip(["<s>", *tokens[i]], tokens[i], strict=False))
+    whole = sum(words.values()) + 0.1 * (len(words) + 1)
+    seen = np.bincount([min(n, katz_model.SMOOTHED + 1) for n in pairs.values()], minlength=katz_model.SMOOTHED + 2)[:-1]
+    factors = katz_model.discounts(seen)
+    followers = {}
+    for (a, b), n in pairs.items():
+        followers.setdefault(a, {})[b] = n
+
+    def chance(a, b):
+        after = followers.get(a, {})
+        total = sum(after.values())
+        often = a == "<s>" or words[a] >= max(katz_model.FREQUENT_COUNT, sum(words.values()) * katz_model.FREQUENT_SHARE)
+        total += often or min(after.values(), default=9) > katz_model.DISCOUNTED
+        shares = {w: factors[min(n, katz_model.DISCOUNTED + 1)] * n / total for w, n in after.items()}
+        left = (1 - sum(shares.values())) / (1 - sum((words[w] + 0.1) / whole for w in after))
+        return shares[b] if b in after else left * (words[b] + 0.1) / whole
+
+    for a in ["<s>", "never seen", *list(followers)[:20]]:
+        assert sum(chance(a, b) for b in [*words, "never seen"]) == pytest.approx(1)
+    return {i: (sum(np.log10(chance(a, b)) for a, b in zip(["<s>", *t], t, strict=False)),
+                sum(np.log10((words[b] + 0.1) / whole) for b in t)) for i, t in tokens.items()}
+
+
+@pytest.mark.parametrize(("frequent", "part_tokens"), [(1000, 10**6), (1000, 500), (60, 500), (1, 300)])
+def test_katz_scores_against_brute_force(spark, monkeypatch, frequent, part_tokens):
+    """The same for any number of parts, and whether words count as frequent or rare."""
+    monkeypatch.setattr(katz_model, "FREQUENT_COUNT", frequent)
+    monkeypatch.setattr(katz_model, "PART_TOKENS", part_tokens)
+    monkeypatch.setattr(katz_model, "BLOCK_TOKENS", part_tokens // 3)
     rng = random.Random(2)
-    docs = [(i, " ".join(rng.choice("abcdefgh") for _ in range(30)), i % 4 > 0) for i in range(80)] + [(300, None, False), (301, "", None)]
-    df = spark.createDataFrame(docs, "doc_id long, text string, learn boolean")
-    for parts in (10**6, 500):
-        monkeypatch.setattr(katz_model, "PART_TOKENS", parts)
-        monkeypatch.setattr(katz_model, "BLOCK_TOKENS", parts // 5)
-        got = {r.id: r for r in katz_model.score_documents(df).collect()}
-        assert got[300].score == pytest.approx(got[301].score) and got[300].n_tokens == 1
-        assert all((r.n_tokens, r.n_known, r.train_tokens) == (31, 31, 60 * 31) for i, r in got.items() if i < 300)
-        assert all(r.score < 0 and np.isfinite(r.score) for r in got.values())
-    assert katz_model.score_documents(df.limit(0)).count() == 0
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)]
+    docs = [(i, " ".join(words[40 * i : 40 * i + rng.randint(1, 40)]), i % 4 > 0) for i in range(100)]
+    docs += [(200, None, False), (201, "", None), (202, "W1 " * 300 + "unheard of", False), (203, "w1 w2 " * 200, True)]
+    wanted = katz_scores(docs)
+    got = {r.id: r for r in katz_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string, learn boolean")).collect()}
+    assert got.keys() == wanted.keys()
+    for i, (score, base) in wanted.items():
+        assert (got[i].score, got[i].base_score) == (pytest.approx(score), pytest.approx(base))
+    assert (got[200].n_tokens, got[202].n_tokens, got[202].n_known) == (1, 303, 301)
+
+
+def test_katz_model_of_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b", False), (None, "a b", True)], "doc_id long, text string, learn boolean")
+    row = katz_model.score_documents(docs).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, pytest.approx(0))
+    assert katz_model.score_documents(docs.limit(0)).count() == 0
+
+
+def test_katz_discounts_rise_with_the_count():
+    for seen in ([0] * 11, [0, 9, *[0] * 9], [0, 5, 9, 1, 7, *[0] * 6], [0, 1000, 300, 150, 90, 60, 40, 30, 25, 20, 15]):
+        factors = katz_model.discounts(np.array(seen))
+        assert (np.diff(factors[1:]) > 0).all() and factors[1] > 0 and factors[-1] == 1
 
 
 def test_repeated_paragraphs(spark):
