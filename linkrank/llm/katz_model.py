@@ -310,22 +310,32 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, shared.value):
-            rare = block.token >= RARE
+            rare = (block.token >= RARE) & (block.context >= RARE)
             part, word = _deal(block.context[rare], block.token[rare], parts), block.token[rare]
+            away = part != _deal(word, word, parts)
+            part, word = part[away], word[away]
             order = np.lexsort((part, word))
             part, word = part[order], word[order]
             new = np.ones(len(word), bool)
             new[1:] = (part[1:] != part[:-1]) | (word[1:] != word[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(part[new].astype(np.int64)), pa.array(word[new].view(np.int64))], ["part", "word"])
 
+    def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = batch["word"].to_numpy().view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(_deal(word, word, parts).astype(np.int64)), *batch.columns], ["part", "word", "n"])
+
     def score(pairs: pa.Table, rare: pa.Table) -> pa.Table:
         return _part_scores(pairs, rare, shared.value)
 
     packed = docs.mapInArrow(pack, "part long, block long, " + ", ".join(f"{n} binary" for n in PACKED))
-    # Rare words are in few rows each, so this join has no hot keys.
-    needed = docs.mapInArrow(rare_words, "part long, word long").distinct().join(counts.hint("shuffle_hash"), "word")
+    # A word's count goes to its own part and to those of rare words before it. Rare words are in few
+    # rows each, so the join has no hot keys; it and the removal of repeats share one shuffle.
+    away = docs.mapInArrow(rare_words, "part long, word long").repartition("word").distinct()
+    needed = away.join(counts.hint("shuffle_hash"), "word").select("part", "word", "n").union(
+        counts.select("word", "n").mapInArrow(at_home, "part long, word long, n long"))
     kinds = {pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
-    scored = saved(packed.groupBy("part").cogroup(needed.select("part", "word", "n").groupBy("part")).applyInArrow(
+    scored = saved(packed.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(
         score, ", ".join(f"{n} {kinds[t]}" for n, t in TYPES.items())), "part-scores")
 
     sums = scored.where("context is not null").groupBy("context").agg(*[F.sum(n).alias(n) for n in LEFT]).toArrow()
