@@ -13,6 +13,7 @@ import pytest
 
 from linkrank.operators import ranking
 from linkrank.streaming import ingest
+from linkrank.streaming.sinks import read_log
 
 from brute import parse_colon, rank_steps
 
@@ -112,6 +113,17 @@ def test_link_counts_and_first_seen(spark, scratch):
     assert degrees == {s: tuple(v) for s, v in expected.items()}
 
 
+def test_link_log_has_a_row_per_link_and_file(spark, scratch):
+    stage(spark, f"{scratch}/landing", WAVE_1 | WAVE_2)
+    lines = ingest.line_stream(spark, f"{scratch}/landing", ingest.EDGE_LINE_SCHEMA, 4)
+    ingest.link_count_stream(lines, f"{scratch}/out", f"{scratch}/checkpoint")
+    log = read_log(spark, f"{scratch}/out/links", ingest.LINK_LOG_SCHEMA).where("src = 'a' and dst = 'b'").collect()
+    assert sorted((r.first_file, r.copies, r.first_fetched_at, r.batch_id) for r in log) == [
+        ("links/day=2026-11-01/part-0.txt", 2, ts(1, 10), 0),
+        ("links/day=2026-11-03/part-0.txt", 1, ts(1, 10, 45), 0),
+    ]
+
+
 def test_new_pages_per_day(spark, scratch):
     out = run_waves(spark, scratch, ingest.page_day_stream)
     pages = defaultdict(set)
