@@ -93,6 +93,17 @@ def test_typed_edges_exactly_once(spark, scratch):
     ]
 
 
+def test_ingest_keeps_no_lines_in_memory(spark, scratch, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self.columns) or self)
+    stage(spark, f"{scratch}/landing", WAVE_1)
+    lines = ingest.line_stream(spark, f"{scratch}/landing", ingest.EDGE_LINE_SCHEMA, 2)
+    ingest.ingest_edge_stream(lines, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert ingest.read_ingested(spark, f"{scratch}/out", "edges", ingest.EDGE_SCHEMA).count() == 6
+    assert kept == []
+
+
 def test_link_counts_and_first_seen(spark, scratch):
     out = run_waves(spark, scratch, ingest.link_count_stream)
     copies, first_time, first_file = defaultdict(int), {}, {}
