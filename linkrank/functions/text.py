@@ -62,9 +62,10 @@ def merged_url(url: Column | str) -> Column:
 
 def crawl_day(file: Column | str) -> Column:
     """The crawl day written as 'day=YYYY-MM-DD' in a file name, as a DATE;
-    null if there is none or it is no date of the calendar."""
-    text = F.regexp_extract(_col(file), "day=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    null if there is none or it is no date of the calendar.
+
+    A cast reads such a date several times as fast as a date format does."""
+    return F.regexp_extract(_col(file), "day=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import pytest
 
+from linkrank.functions.text import crawl_day
 from linkrank.operators import ranking
 from linkrank.streaming import ingest
 from linkrank.streaming.sinks import read_log
@@ -149,6 +150,14 @@ def test_new_pages_per_day(spark, scratch):
     assert got == {day: (len(ps), sum(1 for p in ps if first[p] == day)) for day, ps in pages.items()}
 
 
+def test_crawl_days_are_read_without_a_date_format(spark):
+    # Made-up file names, some with days that no calendar has.
+    names = ["2026-11-01", "2024-02-29", "2026-02-30", "2026-13-01", "2026-1-01", "0000-00-00", ""]
+    days = spark.createDataFrame([(f"links/day={n}/part-0.txt",) for n in names], "file string").select(crawl_day("file").alias("day"))
+    assert [r.day for r in days.collect()] == [dt.date(2026, 11, 1), dt.date(2024, 2, 29), None, None, None, None, None]
+    assert "yyyy" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_late_line_counts(spark, scratch):
     out = run_waves(spark, scratch, ingest.late_line_stream)
     got = {str(r.day): (r.lines, r.late_lines, r.unknown_time, r.max_lateness_days)
