@@ -7,6 +7,7 @@ change nothing. Results are compared with plain Python over all lines.
 
 import datetime as dt
 import functools
+import re
 from collections import defaultdict
 
 import pytest
@@ -150,6 +151,12 @@ def test_new_pages_per_day(spark, scratch):
     assert got == {day: (len(ps), sum(1 for p in ps if first[p] == day)) for day, ps in pages.items()}
 
 
+def shuffle_keys(df):
+    """What each shuffle of the plan deals rows out by, without the numbers of the columns."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+
+
 def test_crawl_days_are_read_without_a_date_format(spark):
     # Made-up file names, some with days that no calendar has.
     names = ["2026-11-01", "2024-02-29", "2026-02-30", "2026-13-01", "2026-1-01", "0000-00-00", ""]
@@ -192,6 +199,7 @@ def test_adjacency_upsert(spark, scratch, compact_every):
         lists[s].append(d)
     got = {r.id: (list(r.neighbors), r.out_degree) for r in ingest.current_adjacency(spark, out).collect()}
     assert got == {s: (sorted(ds), len(ds)) for s, ds in lists.items()}
+    assert shuffle_keys(ingest.current_adjacency(spark, out)) == ["src"]
 
 
 def test_rank_refresh_publishes_whole_rankings(spark, scratch):
