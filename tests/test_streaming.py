@@ -157,6 +157,11 @@ def shuffle_keys(df):
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
 
 
+def test_new_pages_are_dealt_out_by_page_only(spark, scratch):
+    out = run_waves(spark, scratch, ingest.page_day_stream)
+    assert set(shuffle_keys(ingest.streamed_new_pages(spark, out))) == {"id", "day", "first_day"}
+
+
 def test_crawl_days_are_read_without_a_date_format(spark):
     # Made-up file names, some with days that no calendar has.
     names = ["2026-11-01", "2024-02-29", "2026-02-30", "2026-13-01", "2026-1-01", "0000-00-00", ""]
