@@ -373,6 +373,30 @@ def rank(
         graph.unpersist()
 
 
+def rank_by_damping(edges: DataFrame, iterations: int, dampings: Sequence[float]) -> DataFrame:
+    """Retain ranks after ``iterations`` steps for every factor: ``damping, id, rank``.
+
+    The links are followed once, without damping. What reaches a page after ``j``
+    steps counts ``(1 - d) * d**j`` in its rank for the factor ``d``, and ``d**j``
+    in the last step, so all factors are weighted sums of the same steps.
+    """
+    graph = link_graph(edges, RETAIN)
+    try:
+        store = run(graph, iterations, damping=1.0, keep_steps=True).store
+    finally:
+        graph.unpersist()
+    # Step 0 holds sources only. The base rank that it stands for is added to every page instead.
+    steps = store.read_steps(range(min(1, iterations), iterations + 1))
+    last = F.col("step") == iterations
+    ranks = []
+    for d in dict.fromkeys(map(float, dampings)):
+        base, factor = _base_and_damping(d, DOUBLE)
+        reached = F.sum(F.col("rank") * F.pow(factor, F.col("step")) * F.when(last, 1.0).otherwise(base))
+        ranks.append(F.struct(F.lit(d).alias("damping"), (reached + (base if iterations else 0.0)).alias("rank")))
+    return steps.groupBy("id").agg(F.array(*ranks).alias("ranks")).select(F.explode("ranks").alias("r"), "id").select(
+        "r.damping", "id", "r.rank")
+
+
 def converged(tolerance: float = 1e-6) -> Callable[[DataFrame, int], bool]:
     """Stop test: no page's rank moved by more than ``tolerance`` times its new
     rank (a page new at this step counts as moved)."""

@@ -156,15 +156,8 @@ def rank_report_lines(spark: SparkSession, tables_dir: str, steps: int = STEPS)
 def rank_damping_sweep(
     spark: SparkSession, tables_dir: str, dampings: tuple[float, ...] = DAMPING_SWEEP, steps: int = STEPS
 ) -> DataFrame:
-    """Retain ranks for several damping factors, ranked together in one run.
-
-    Every line is repeated once per factor with the factor as a key, so all
-    graphs share each step's joins and shuffles.
-    """
-    edges = colon_edges(spark, tables_dir).select(
-        F.explode(F.array(*[F.lit(float(d)) for d in dampings])).alias("damping"), "src", "dst"
-    )
-    return ranking.rank(edges, steps, rule=ranking.RETAIN, damping="damping", keys=("damping",))
+    """Retain ranks for several damping factors from one run: ``damping, id, rank``."""
+    return ranking.rank_by_damping(colon_edges(spark, tables_dir), steps, dampings)
 
 
 def accepted_state_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:

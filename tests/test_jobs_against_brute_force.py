@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from linkrank.operators import ranking
 from linkrank.plans import estimates, rank_reports, state_jobs, url_profiles
 
 from brute import parse_colon, parse_state, parse_url, rank_steps
@@ -91,6 +92,20 @@ def test_damping_sweep_and_warm_start(spark, folder):
     assert all(close(got[i], exp[i]) for i in exp)
 
 
+def test_damping_sweep_keeps_links_once(spark, monkeypatch):
+    counts, release = [], ranking.LinkGraph.unpersist
+    monkeypatch.setattr(ranking.LinkGraph, "unpersist", lambda g: counts.append(g.degrees.agg({"link_rows": "sum"}).first()[0]) or release(g))
+    edges = [("a", "b"), ("a", "b"), ("b", "c"), ("c", "a"), ("d", "d")]
+    monkeypatch.setattr(rank_reports, "colon_edges", lambda *_: spark.createDataFrame(edges, "src string, dst string"))
+    for steps in (0, 1, 4):
+        rows = rank_reports.rank_damping_sweep(spark, "", (0.5, 0.9), steps).collect()
+        for d in (0.5, 0.9):
+            exp = rank_steps(edges, steps, damping=d)[-1]
+            got = {r.id: r.rank for r in rows if r.damping == d}
+            assert got.keys() == exp.keys() and all(close(got[i], exp[i]) for i in exp)
+    assert counts == [4, 4, 4]
+
+
 def test_daily_snapshots_and_changes(spark, folder):
     per_day = defaultdict(list)
     for file, line in table(folder, "edge_lines", "file, line"):
