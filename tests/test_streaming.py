@@ -137,6 +137,16 @@ def test_link_log_has_a_row_per_link_and_file(spark, scratch):
     ]
 
 
+def test_hours_are_logged_without_moving_lines(spark, scratch):
+    stage(spark, f"{scratch}/landing", WAVE_1)
+    lines = ingest.line_stream(spark, f"{scratch}/landing", ingest.EDGE_LINE_SCHEMA, 2)
+    ingest.hourly_link_stream(lines, f"{scratch}/out", f"{scratch}/checkpoint")
+    log = read_log(spark, f"{scratch}/out/hour_sources", "window_start TIMESTAMP, src STRING").collect()
+    assert sorted((r.window_start, r.src) for r in log) == [
+        (ts(1, 10), "a"), (ts(1, 10), "a"), (ts(1, 11), "a"), (ts(1, 11), "b"), (ts(2, 1), "c"),
+    ]
+
+
 def test_new_pages_per_day(spark, scratch):
     out = run_waves(spark, scratch, ingest.page_day_stream)
     pages = defaultdict(set)
